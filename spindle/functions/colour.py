@@ -30,25 +30,44 @@ def _unit(c: Column, input_bytes: bool) -> Column:
     return c / 255.0 if input_bytes else c
 
 
-def _linearise(c: Column) -> Column:
-    return F.when(c > SRGB_THRESHOLD,
-                  F.pow((c + SRGB_OFFSET) / (1 + SRGB_OFFSET), SRGB_EXPONENT)
-                  ).otherwise(c / SRGB_LINEAR_DIV)
+def _d(x: float) -> str:
+    """A double literal in SQL text."""
+    return f"{x!r}D"
 
 
-def _f(t: Column) -> Column:
-    return F.when(t > LAB_EPSILON, F.pow(t, 1.0 / 3.0)).otherwise(LAB_KAPPA * t + LAB_OFFSET)
+def lab_sql(r: str, g: str, b: str, input_bytes: bool = True) -> tuple[str, str, str]:
+    """SQL expressions for (L, a, b) of an sRGB colour, given SQL
+    expressions for its channels (bytes 0..255 or units 0..1).
 
+    The same text serves DataFrame columns (via ``F.expr``) and saved
+    pipeline stages, so the conversion has one definition.
+    """
+    def unit(c):
+        return f"(CAST({c} AS DOUBLE) / 255.0D)" if input_bytes else f"CAST({c} AS DOUBLE)"
 
-def lab_columns(r: Column, g: Column, b: Column, input_bytes: bool = True
+    def linear(c):
+        u = unit(c)
+        return (f"(CASE WHEN {u} > {_d(SRGB_THRESHOLD)} "
+                f"THEN pow(({u} + {_d(SRGB_OFFSET)}) / {_d(1 + SRGB_OFFSET)}, {_d(SRGB_EXPONENT)}) "
+                f"ELSE {u} / {_d(SRGB_LINEAR_DIV)} END)")
+
+    def f(t):
+        return (f"(CASE WHEN {t} > {_d(LAB_EPSILON)} THEN pow({t}, 1.0D / 3.0D) "
+                f"ELSE {_d(LAB_KAPPA)} * {t} + {_d(LAB_OFFSET)} END)")
+
+    lr, lg, lb = linear(r), linear(g), linear(b)
+    (x1, x2, x3), (y1, y2, y3), (z1, z2, z3) = RGB_TO_XYZ
+    x = f"(({_d(x1)} * {lr} + {_d(x2)} * {lg} + {_d(x3)} * {lb}) / {_d(WHITE_X)})"
+    y = f"({_d(y1)} * {lr} + {_d(y2)} * {lg} + {_d(y3)} * {lb})"
+    z = f"(({_d(z1)} * {lr} + {_d(z2)} * {lg} + {_d(z3)} * {lb}) / {_d(WHITE_Z)})"
+    fx, fy, fz = f(x), f(y), f(z)
+    return (f"116.0D * {fy} - 16.0D", f"500.0D * ({fx} - {fy})", f"200.0D * ({fy} - {fz})")
+
+
+def lab_columns(r: str, g: str, b: str, input_bytes: bool = True
                 ) -> tuple[Column, Column, Column]:
-    """(L, a, b) of an sRGB colour given as bytes 0..255 or units 0..1."""
-    lr, lg, lb = (_linearise(_unit(c, input_bytes)) for c in (r, g, b))
-    x = (RGB_TO_XYZ[0][0] * lr + RGB_TO_XYZ[0][1] * lg + RGB_TO_XYZ[0][2] * lb) / WHITE_X
-    y = RGB_TO_XYZ[1][0] * lr + RGB_TO_XYZ[1][1] * lg + RGB_TO_XYZ[1][2] * lb
-    z = (RGB_TO_XYZ[2][0] * lr + RGB_TO_XYZ[2][1] * lg + RGB_TO_XYZ[2][2] * lb) / WHITE_Z
-    fx, fy, fz = _f(x), _f(y), _f(z)
-    return 116.0 * fy - 16.0, 500.0 * (fx - fy), 200.0 * (fy - fz)
+    """(L, a, b) columns of the sRGB colour in columns ``r``, ``g``, ``b``."""
+    return tuple(F.expr(e) for e in lab_sql(f"`{r}`", f"`{g}`", f"`{b}`", input_bytes))
 
 
 def _f_inverse(t: Column) -> Column:
