@@ -20,55 +20,57 @@ LOG_LINE_PATTERN = (
     rf"\"([A-Z]+) {_TOKEN} HTTP/[0-9]\.[0-9]\" ([0-9]+) ([0-9]+)\z"
 )
 
-# English month abbreviations in calendar order.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
+TIME_PATTERN = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-TIME_PATTERN = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+
+# Captured fields are joined with U+001C, a separator that the grammar's
+# no-white-space tokens can never contain.
+_PACK_SEP = "\x1c"
 
 
 def wall_clock(time_text: Column) -> Column:
-    """``dd/Mon/yyyy:HH:mm:ss`` as TIMESTAMP_NTZ; NULL for impossible dates.
+    """``d/Mon/yyyy:HH:mm:ss`` as TIMESTAMP_NTZ; NULL for impossible dates
+    such as 31 June.
 
-    Built from its parts, so the result never depends on the session's
-    time zone.
+    The calendar date is parsed on its own (a DATE has no zone) and the
+    clock fields are added as numbers, so the result is the wall-clock
+    time as written whatever the session's time zone.
     """
-    def part(i):
-        return F.regexp_extract(time_text, TIME_PATTERN, i)
-
-    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                            for x in (F.lit(m), F.lit(i + 1))])
-    month = months[F.lower(part(2))]
-    return F.when(
-        time_text.rlike(TIME_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(3).cast("int"), month, part(1).cast("int"),
-            part(4).cast("int"), part(5).cast("int"),
-            part(6).cast("decimal(8,6)")))
+    parts = F.split(time_text, ":")
+    day = F.when(time_text.rlike(TIME_PATTERN), F.try_to_date(F.get(parts, 0), "d/MMM/yyyy"))
+    return F.try_make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.get(parts, 1).try_cast("int"), F.get(parts, 2).try_cast("int"),
+        F.get(parts, 3).try_cast("decimal(8,6)"))
 
 
-def parse_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
+def parse_log_lines(df: DataFrame, line: str = "line", with_datetime: bool = False) -> DataFrame:
     """Add ``valid`` plus the parsed ``host``, ``time_text``, ``path`` and
-    ``bytes`` of each line (NULL when the line does not match)."""
+    ``bytes`` of each line (NULL when the line does not match), and with
+    ``with_datetime`` the wall-clock ``datetime``.
+
+    The grammar's regular expression runs once per line: a matching line
+    is rewritten to its captured fields joined by a separator (a rewrite
+    always changes a matching line and never touches another). The fields
+    are then emitted through a one-row generator, a boundary that later
+    filters are not pushed beneath, so they never re-run the expression.
+    """
     text = F.col(line)
-
-    def group(i):
-        return F.regexp_extract(text, LOG_LINE_PATTERN, i)
-
-    matches = text.rlike(LOG_LINE_PATTERN)
-    nbytes = F.when(matches, group(6).try_cast("int"))
-    return (df.withColumn("_m", matches)
-              .withColumn("bytes", nbytes)
-              .withColumn("valid", F.coalesce(F.col("_m") & F.col("bytes").isNotNull(), F.lit(False)))
-              .withColumn("host", F.when(F.col("valid"), group(1)))
-              .withColumn("time_text", F.when(F.col("valid"), group(2)))
-              .withColumn("path", F.when(F.col("valid"), group(4)))
-              .withColumn("bytes", F.when(F.col("valid"), F.col("bytes")))
-              .drop("_m"))
+    packed = F.regexp_replace(text, LOG_LINE_PATTERN, _PACK_SEP.join(["$1", "$2", "$4", "$6"]))
+    step = df.withColumn("_packed", packed)
+    fields = F.split(F.col("_packed"), _PACK_SEP)
+    nbytes = F.get(fields, 3).try_cast("int")
+    valid = (F.col("_packed") != text) & nbytes.isNotNull()
+    time_text = F.when(valid, F.get(fields, 1))
+    parts = [valid.alias("valid"), F.when(valid, F.get(fields, 0)).alias("host"),
+             time_text.alias("time_text"), F.when(valid, F.get(fields, 2)).alias("path"),
+             F.when(valid, nbytes).alias("bytes")]
+    if with_datetime:
+        parts.append(wall_clock(time_text).alias("datetime"))
+    return (step.select("*", F.inline(F.array(F.struct(*parts)))).drop("_packed"))
 
 
 def valid_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Only the lines that follow the grammar, with host, path, bytes and
     the wall-clock ``datetime``."""
-    parsed = parse_log_lines(df, line).where(F.col("valid"))
-    return parsed.withColumn("datetime", wall_clock(F.col("time_text")))
+    return parse_log_lines(df, line, with_datetime=True).where(F.col("valid"))

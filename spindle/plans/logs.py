@@ -16,7 +16,7 @@ from spindle import schemas
 from spindle.functions.logs import LOG_LINE_PATTERN, parse_log_lines, valid_log_lines
 from spindle.operators.relational import pearson, upsert
 from spindle.session import output_dir
-from spindle.sources.readers import read_keyed_table, read_table
+from spindle.sources.readers import read_keyed_table, read_table, spread_input
 from spindle.sources.writers import append_keyed_table
 
 LOG_COLUMNS = ["host", "datetime", "path", "bytes", "id"]
@@ -31,7 +31,7 @@ def read_access_log(spark: SparkSession, table_dir: str, with_position: bool = F
         df = df.select("file_name", "line",
                        F.col("_metadata.file_path").alias("_source"),
                        F.col("_metadata.row_index").alias("_row"))
-    return df
+    return spread_input(df)
 
 
 def host_request_bytes(lines: DataFrame) -> DataFrame:

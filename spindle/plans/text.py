@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from spindle.functions.text import WHITESPACE_RUN, WORD_SEPARATOR_RUN, explode_tokens
 from spindle.session import output_dir
-from spindle.sources.readers import read_table
+from spindle.sources.readers import read_table, spread_input
 from spindle.sources.writers import write_text
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
@@ -46,21 +46,21 @@ def _write_and_reread(spark: SparkSession, counts: DataFrame, path: str) -> Data
 def run_word_count(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Count whitespace-separated tokens over all document texts and write
     one 'word<TAB>n' line per word, sorted by word."""
-    docs = read_table(spark, table_dir, "documents").select("text")
+    docs = spread_input(read_table(spark, table_dir, "documents").select("text"))
     return _write_and_reread(spark, word_count(docs), out or output_dir(spark, "word_count"))
 
 
 def run_word_count_normalized(spark: SparkSession, table_dir: str,
                               out: str | None = None) -> DataFrame:
     """Lower-cased word counts over document texts, written sorted by word."""
-    docs = read_table(spark, table_dir, "documents").select("text")
+    docs = spread_input(read_table(spark, table_dir, "documents").select("text"))
     return _write_and_reread(spark, word_count_normalized(docs),
                              out or output_dir(spark, "word_count_normalized"))
 
 
 def run_comment_word_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Normalized word counts over every comment body."""
-    bodies = read_table(spark, table_dir, "comments").select("body")
+    bodies = spread_input(read_table(spark, table_dir, "comments").select("body"))
     return word_count_normalized(bodies, "body")
 
 

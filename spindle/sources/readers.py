@@ -69,3 +69,17 @@ def read_keyed_table(spark: SparkSession, fmt: str, **options) -> DataFrame:
     """Scan a keyed table by format and options (Parquet, or any
     connector on the class path such as a wide-column store)."""
     return spark.read.format(fmt).options(**options).load()
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores (a single
+    large file, an unsplittable gzip) over ``min_partitions`` tasks
+    (default: the default parallelism) before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and pass through unchanged,
+    so this never adds a shuffle where the scan is already parallel.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
