@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from spindle import schemas
 from spindle.operators.relational import linear_fit_columns
@@ -91,9 +92,19 @@ def emit_updates(result: DataFrame, out: str, checkpoint: str, available_now: bo
     return query
 
 
-def latest_results(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The latest emitted row per key from an ``emit_updates`` table."""
-    emitted = spark.read.parquet(out)
+def latest_results(spark: SparkSession, out: str, keys: list[str],
+                   schema: T.StructType | None = None) -> DataFrame:
+    """The latest emitted row per key from an ``emit_updates`` table; an
+    empty table of ``schema`` when the stream has emitted nothing yet."""
+    if schema is not None:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(out)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            return spark.createDataFrame([], schema)
+        schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        emitted = spark.read.schema(schema).parquet(out)
+    else:
+        emitted = spark.read.parquet(out)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (emitted.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
                    .drop("_rn", "batch_id"))
@@ -109,8 +120,9 @@ def table_stream_path(table_dir: str, name: str) -> str:
 def _run(spark, table_dir, out, name, aggregate):
     base = out or output_dir(spark, name)
     stream = read_point_stream(spark, table_stream_path(table_dir, "messages"))
-    emit_updates(aggregate(parse_points(stream)), f"{base}/updates", f"{base}/checkpoint")
-    return latest_results(spark, f"{base}/updates", ["topic"])
+    result = aggregate(parse_points(stream))
+    emit_updates(result, f"{base}/updates", f"{base}/checkpoint")
+    return latest_results(spark, f"{base}/updates", ["topic"], result.schema)
 
 
 def run_streaming_point_totals(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
