@@ -104,9 +104,12 @@ def run_shortest_path(spark: SparkSession, table_dir: str, destination: str | No
     path = out or output_dir(spark, "shortest_path")
     lines = _lines(spark, table_dir)
     if destination is None:
-        known = hop_distances(spark, lines, snapshot_dir=f"{path}/search")
-        destination = farthest_reachable(known)
-    route = shortest_path(spark, lines, destination, snapshot_dir=f"{path}/snapshots")
+        # The whole search is needed to pick the destination; its result
+        # already holds the parents to walk back along.
+        known = hop_distances(spark, lines, snapshot_dir=f"{path}/snapshots")
+        route = walk_back(spark, known, farthest_reachable(known))
+    else:
+        route = shortest_path(spark, lines, destination, snapshot_dir=f"{path}/snapshots")
     route.select(F.format_string("%d\t%s", "step", "node").alias("value")) \
          .write.mode("errorifexists").text(f"{path}/path")
     back = spark.read.text(f"{path}/path")

@@ -285,6 +285,20 @@ def load_table(spark: SparkSession, database: str, name: str, df: DataFrame,
     return spark.table(qualified).count()
 
 
+def load_table_from_files(spark: SparkSession, database: str, name: str, path: str,
+                          fmt: str, schema: T.StructType | str) -> int:
+    """Drop ``database.name`` if present, then bulk-load it from headerless
+    CSV or JSON-lines files with the declared schema. The scan runs in
+    FAILFAST mode, so the load aborts on the first record that does not
+    fit; a VARIANT column in the schema keeps an open JSON value."""
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    df = reader.option("header", "false").csv(path) if fmt == "csv" else reader.json(path)
+    qualified = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    df.write.format("parquet").saveAsTable(qualified)
+    return spark.table(qualified).count()
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")

@@ -83,3 +83,37 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def read_nested_json(spark: SparkSession, path: str, schema: T.StructType | str,
+                     skip_malformed: bool = True) -> DataFrame:
+    """JSON lines whose schema may declare open nested values as VARIANT
+    (a missing field reads as NULL) or closed ones as STRUCT; malformed
+    lines are skipped unless ``skip_malformed`` is False, in which case
+    the first one aborts the scan."""
+    mode = "DROPMALFORMED" if skip_malformed else "FAILFAST"
+    return spark.read.schema(schema).option("mode", mode).json(path)
+
+
+AMENITY_JSON_SCHEMA = ("amenid STRING, lat DOUBLE, lon DOUBLE, ts TIMESTAMP_NTZ, "
+                       "`timestamp` TIMESTAMP_NTZ, amenity STRING, amname STRING, tags VARIANT")
+
+
+def read_amenities_json(spark: SparkSession, path: str, skip_malformed: bool = True) -> DataFrame:
+    """Amenity JSON with open ``tags``; the edit time is accepted under
+    either of its two field names, ``ts`` or ``timestamp``."""
+    df = read_nested_json(spark, path, AMENITY_JSON_SCHEMA, skip_malformed)
+    return df.select("amenid", "lat", "lon", F.coalesce("ts", "timestamp").alias("ts"),
+                     "amenity", "amname", "tags")
+
+
+def generate_table(spark: SparkSession, n: int, ranges: dict[str, tuple[float, float]],
+                   seed: int = 42) -> DataFrame:
+    """``n`` rows of independent uniform columns, each in its [low, high)
+    range. Values are hashes of (row id, seed, column name), so they do
+    not depend on partitioning or task retries."""
+    cols = []
+    for name, (low, high) in ranges.items():
+        unit = F.abs(F.xxhash64(F.col("id"), F.lit(seed), F.lit(name)).cast("double")) / float(2 ** 63)
+        cols.append((F.lit(low) + unit * (high - low)).alias(name))
+    return spark.range(n).select(*cols)

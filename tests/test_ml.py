@@ -103,3 +103,40 @@ def test_colour_classifier_beats_constant(spark, data_root):
     constant_f1 = share * (2 * share / (1 + share))
     assert f1["rgb"] >= 0.5 and f1["lab"] >= 0.5
     assert min(f1.values()) > constant_f1
+
+
+def test_tree_models_on_generated_boxes(spark):
+    # Generated boxes, made up for the test: the volume is the product of
+    # three uniform sides, and its sign follows from the sides' signs.
+    from spindle.ml.metrics import binary_auc, regression_metrics
+    from spindle.ml.split import train_validation_split
+    from spindle.ml.trees import binarize, fit_gbt_classifier, fit_gbt_regressor
+    from spindle.sources.readers import generate_table
+    boxes = generate_table(spark, 4000, {"length": (-50, 50), "width": (-50, 50), "height": (-50, 50)})
+    again = generate_table(spark, 4000, {"length": (-50, 50), "width": (-50, 50), "height": (-50, 50)})
+    assert boxes.exceptAll(again.repartition(5)).count() == 0
+    boxes = boxes.withColumn("volume", F.col("length") * F.col("width") * F.col("height"))
+    train, test = train_validation_split(boxes, 1)
+    reg = fit_gbt_regressor(train, ["length", "width", "height"], "volume", max_iter=20)
+    assert regression_metrics(reg.transform(test), "volume").first().r2 > 0.5
+    signs = boxes
+    for c in ("length", "width", "height"):
+        signs = binarize(signs, c, 0.0, f"{c}_pos")
+    signs = binarize(signs, "volume", 0.0, "positive")
+    train, test = train_validation_split(signs, 1)
+    clf = fit_gbt_classifier(train, ["length_pos", "width_pos", "height_pos"], "positive", max_iter=10)
+    assert binary_auc(clf.transform(test), "positive") > 0.95
+
+
+def test_nested_json_reader_skips_malformed(spark, tmp_path):
+    from spindle.sources.readers import read_amenities_json
+    # made-up amenity records, one of them deliberately broken
+    (tmp_path / "a.json").write_text(
+        '{"amenid": "1", "amenity": "cafe", "tags": {"cuisine": "sushi"}, "timestamp": "2020-01-01 10:00:00"}\n'
+        '{not json\n'
+        '{"amenid": "2", "amenity": "bench", "tags": null, "ts": "2021-01-01 00:00:00"}\n')
+    df = read_amenities_json(spark, str(tmp_path))
+    rows = df.select("amenid", F.try_variant_get("tags", "$.cuisine", "string").alias("c"),
+                     F.try_variant_get("tags", "$.missing", "string").alias("m"), "ts").collect()
+    assert [(r.amenid, r.c, r.m, str(r.ts)) for r in rows] == [
+        ("1", "sushi", None, "2020-01-01 10:00:00"), ("2", None, None, "2021-01-01 00:00:00")]

@@ -180,3 +180,21 @@ def test_purchase_jobs_on_odd_tables(spark, data_root):
                     (P.run_orphan_purchases, P.ORPHAN_PURCHASES_SQL),
                     (P.run_profile_tables, P.PROFILE_TABLES_SQL)]:
         assert_same(fn(spark, odd), con, sql)
+
+
+def test_bulk_load_from_files_aborts_on_bad_record(spark, tmp_path):
+    loc = str(tmp_path / "db")
+    P.create_database(spark, "warehouse_files", loc)
+    good = tmp_path / "good"
+    good.mkdir()
+    # made-up purchase rows for the test
+    (good / "p.csv").write_text("p1,c1,m1,a1,2021-08-01,12.50\np2,c1,m1,a1,2021-08-02,\n")
+    n = P.load_table_from_files(spark, "warehouse_files", "purchases", str(good), "csv",
+                                P.WAREHOUSE_TABLES["purchases"])
+    assert n == 2
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "p.csv").write_text("p1,c1,m1,a1,2021-08-01,12.50\np2,c1,m1,a1,not-a-date,1.00\n")
+    with pytest.raises(Exception):
+        P.load_table_from_files(spark, "warehouse_files", "purchases_bad", str(bad), "csv",
+                                P.WAREHOUSE_TABLES["purchases"])
