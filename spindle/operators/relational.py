@@ -145,34 +145,49 @@ def exact_mean(value: Column) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value).cast("double"))
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str,
-                 out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group: the middle value, or the mean of
-    the two middle values for an even count (NULLs ignored).
-
-    Works on per-value counts: one partial aggregation to (key, value,
-    count), then a running count per group. Memory and the per-group sort
-    are bounded by the number of distinct values (for DECIMAL(7,2), at most
-    2*10^7), never by the number of rows, so a group holding most rows
-    costs no more than a small one.
+def exact_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group: ``count`` of non-NULL values, their exact ``total``, the
+    exact ``average`` (total over count, as a double) and the exact
+    ``median`` (the middle value, or the mean of the two middle values).
+
+    Everything comes from one per-value count table: a partial
+    aggregation to (key, value, count), then a running count per group.
+    Memory and the per-group sort are bounded by the number of distinct
+    values (for DECIMAL(7,2), at most 2*10^7), never by the number of
+    rows, so a group holding most rows costs no more than a small one.
+    Groups whose values are all NULL still get a row (count 0).
     """
-    counts = (df.where(F.col(value).isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    v = F.col(value)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    known_c = F.when(v.isNotNull(), F.col("_c"))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("_hi", F.sum("_c").over(running))
-                    .withColumn("_n", F.sum("_c").over(whole))
+    ranked = (counts.withColumn("_hi", F.sum(known_c).over(running))
+                    .withColumn("_n", F.coalesce(F.sum(known_c).over(whole), F.lit(0)))
                     .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
                     .withColumn("_m1", F.floor((F.col("_n") + 1) / 2))
                     .withColumn("_m2", F.floor(F.col("_n") / 2) + 1))
 
     def pick(m):
-        return F.max(F.when((F.col("_lo") <= F.col(m)) & (F.col(m) <= F.col("_hi")), F.col(value)))
+        inside = v.isNotNull() & (F.col("_lo") <= F.col(m)) & (F.col(m) <= F.col("_hi"))
+        return F.max(F.when(inside, v))
+
+    summary = ranked.groupBy(*keys).agg(
+        F.sum(known_c).alias("_count"), F.sum(v * F.col("_c")).alias("total"),
+        pick("_m1").alias("_v1"), pick("_m2").alias("_v2"))
+    return summary.select(
+        *keys, F.coalesce(F.col("_count"), F.lit(0)).alias("count"), "total",
+        F.try_divide(F.col("total").cast("double"), F.col("_count").cast("double")).alias("average"),
+        ((F.col("_v1") + F.col("_v2")) / 2).cast("double").alias("median"))
 
-    return (ranked.groupBy(*keys)
-                  .agg(pick("_m1").alias("_v1"), pick("_m2").alias("_v2"))
-                  .select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).cast("double").alias(out)))
+
+def exact_median(df: DataFrame, keys: list[str], value: str,
+                 out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (see :func:`exact_summary`);
+    groups without a non-NULL value are left out."""
+    summary = exact_summary(df.where(F.col(value).isNotNull()), keys, value)
+    return summary.select(*keys, F.col("median").alias(out))
 
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:

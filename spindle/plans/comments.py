@@ -143,6 +143,30 @@ def run_subreddit_score_summary(spark: SparkSession, table_dir: str) -> DataFram
     return subreddit_score_summary(read_table(spark, table_dir, "comments"))
 
 
+def forum_daily_activity(comments: DataFrame) -> DataFrame:
+    """(subreddit, day, comments, scored, avg_score) per forum and UTC day
+    of ``created_utc`` (epoch seconds as text); rows whose time does not
+    parse are left out, NULL forums form their own group."""
+    seconds = F.col("created_utc").try_cast("bigint")
+    day = F.to_date(F.timestamp_seconds(seconds))
+    dated = comments.select("subreddit", "score", day.alias("day")).where(F.col("day").isNotNull())
+    return dated.groupBy("subreddit", "day").agg(
+        F.count(F.lit(1)).alias("comments"), F.count("score").alias("scored"),
+        F.avg(F.col("score").cast("double")).alias("avg_score"))
+
+
+def run_forum_daily_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    comments = read_table(spark, table_dir, "comments").select("subreddit", "score", "created_utc")
+    return forum_daily_activity(comments)
+
+
+FORUM_DAILY_ACTIVITY_SQL = """
+SELECT subreddit, day, count(*) AS comments, count(score) AS scored, avg(score::DOUBLE) AS avg_score
+FROM (SELECT subreddit, score, CAST(to_timestamp(TRY_CAST(created_utc AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) AS day
+      FROM comments)
+WHERE day IS NOT NULL GROUP BY 1, 2
+"""
+
 AVERAGE_SCORE_SQL = """
 SELECT subreddit, avg(score::DOUBLE) AS avg_score FROM comments GROUP BY subreddit
 """

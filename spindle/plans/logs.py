@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle import schemas
 from spindle.functions.logs import LOG_LINE_PATTERN, parse_log_lines, valid_log_lines
-from spindle.operators.relational import pearson, upsert
+from spindle.operators.relational import pearson, top_per_group, upsert
 from spindle.session import output_dir
 from spindle.sources.readers import read_keyed_table, read_table, spread_input
 from spindle.sources.writers import append_keyed_table
@@ -68,6 +68,22 @@ def log_correlation(lines: DataFrame) -> DataFrame:
     return pearson(per_host, "requests", "bytes")
 
 
+def host_hourly_peaks(lines: DataFrame) -> DataFrame:
+    """(host, hour, requests): for each host, the clock hours
+    ('yyyy-MM-dd HH' of the wall-clock time) with its most valid requests,
+    ties kept; lines with an impossible date are left out. Counting is a
+    partial aggregation and the per-host leaders a partial group limit, so
+    a crawler host is never gathered into one task."""
+    valid = valid_log_lines(lines).where(F.col("datetime").isNotNull())
+    hourly = valid.groupBy("host", F.date_format("datetime", "yyyy-MM-dd HH").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    return top_per_group(hourly, ["host"], "requests")
+
+
+def run_host_hourly_peaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    return host_hourly_peaks(read_access_log(spark, table_dir))
+
+
 def malformed_log_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line) of every row whose line breaks the grammar."""
     return (parse_log_lines(lines).where(~F.col("valid")).select("file_name", "line"))
@@ -199,6 +215,15 @@ r AS (SELECT CASE WHEN stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL
 SELECT r, r * r AS r2 FROM r
 """
 
+HOST_HOURLY_PEAKS_SQL = f"""
+WITH h AS (
+  SELECT host, strftime(t, '%Y-%m-%d %H') AS hour, count(*) AS requests FROM (
+    SELECT host, try_strptime(time_text, '%d/%b/%Y:%H:%M:%S') AS t FROM ({VALID_LOG_LINES_SQL}))
+  WHERE t IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT host, max(requests) AS r FROM h GROUP BY host)
+SELECT h.host, h.hour, h.requests FROM h JOIN m ON h.host = m.host AND h.requests = m.r
+"""
+
 MALFORMED_LOG_LINES_SQL = f"""
 SELECT file_name, line FROM access_log
 EXCEPT ALL

@@ -7,7 +7,7 @@ with adaptive skew splitting (a few popular restaurants and very active
 customers take a large share of purchases). The one join against a tiny
 lookup, the postal prefixes, is broadcast after an explicit size check.
 Means are exact decimal sums over counts; medians are computed from
-per-amount counts (see ``exact_median``), so a group holding most
+per-amount counts (see ``exact_summary``), so a group holding most
 purchases needs memory for its distinct amounts only.
 """
 
@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from spindle import schemas
 from spindle.functions.json_tags import tag_integer, tag_text
-from spindle.operators.relational import (exact_mean, exact_median, membership_flag,
-                                          steps_to_threshold)
+from spindle.operators.relational import (exact_mean, exact_summary,
+                                          membership_flag, steps_to_threshold)
 from spindle.session import output_dir
 from spindle.sources.readers import read_table
 
@@ -79,12 +79,9 @@ def origin_groups(purchases: DataFrame, customers: DataFrame, prefixes: DataFram
 def spend_by_origin(purchases: DataFrame, customers: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Count, exact mean and exact median per origin group, sorted by
     median."""
-    groups = origin_groups(purchases, customers, prefixes)
     keys = ["from_bc_non_van", "from_van"]
-    stats = groups.groupBy(*keys).agg(*_amount_stats(groups))
-    medians = exact_median(groups, keys, "amount")
-    return (stats.join(medians, keys, "left")
-                 .select(*keys, "count", "average", "median").orderBy("median"))
+    summary = exact_summary(origin_groups(purchases, customers, prefixes), keys, "amount")
+    return summary.select(*keys, "count", "average", "median").orderBy("median")
 
 
 def approx_spend_by_origin(purchases: DataFrame, customers: DataFrame, prefixes: DataFrame,
@@ -127,10 +124,7 @@ def daily_spend(purchases: DataFrame, month: int = 8, before_day: int = 6) -> Da
 def median_spend_by_province(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Count, exact mean and exact median amount per customer province."""
     joined = purchases.select("custid", "amount").join(customers.select("custid", "province"), "custid")
-    stats = joined.groupBy("province").agg(*_amount_stats(joined))
-    medians = exact_median(joined, ["province"], "amount")
-    return stats.join(medians, stats["province"].eqNullSafe(medians["province"]), "left").select(
-        stats["province"], "count", "average", "median")
+    return exact_summary(joined, ["province"], "amount").select("province", "count", "average", "median")
 
 
 def spend_by_amenity_type(purchases: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -233,17 +227,16 @@ def profile_tables(customers: DataFrame, methods: DataFrame, purchases: DataFram
                             F.struct(F.lit("last_pdate").alias("metric"), F.col("hi").cast("string").alias("key")),
                         )).alias("_m")).select("table_name", "_m.metric", "_m.key",
                                                F.lit(None).cast("double").alias("value"))
-    mean = purchases.agg(exact_mean(F.col("amount")).alias("value")).select(
-        F.lit("purchases").alias("table_name"), F.lit("avg_amount").alias("metric"),
-        F.lit(None).cast("string").alias("key"), "value")
-    median = exact_median(purchases.withColumn("_all", F.lit(1)), ["_all"], "amount").select(
-        F.lit("purchases").alias("table_name"), F.lit("median_amount").alias("metric"),
-        F.lit(None).cast("string").alias("key"), F.col("median").alias("value"))
+    amounts = exact_summary(purchases.select(F.lit(1).alias("_all"), "amount"), ["_all"], "amount")
+    mean_median = amounts.select(F.lit("purchases").alias("table_name"), F.explode(F.array(
+        F.struct(F.lit("avg_amount").alias("metric"), F.col("average").alias("value")),
+        F.struct(F.lit("median_amount").alias("metric"), F.col("median").alias("value")),
+    )).alias("_m")).select("table_name", "_m.metric", F.lit(None).cast("string").alias("key"), "_m.value")
     parts = [rows(customers, "customers"), rows(methods, "paymentmethods"),
              rows(purchases, "purchases"), rows(amenities, "amenities"),
              rows(prefixes, "postal_prefixes"), by(amenities, "amenities", "amenity"),
              by(methods, "paymentmethods", "mtype"), by(customers, "customers", "province"),
-             dates, mean, median]
+             dates, mean_median]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

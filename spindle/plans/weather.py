@@ -113,6 +113,27 @@ def run_station_day_extremes(spark: SparkSession, table_dir: str) -> DataFrame:
     return station_day_extremes(obs)
 
 
+def monthly_station_tmax(observations: DataFrame) -> DataFrame:
+    """(station, month, days, mean_tmax, min_tmax, max_tmax): unflagged
+    daily maxima per station and calendar month ('yyyyMM'), in degrees;
+    repeated readings each count."""
+    tmax = observations.where(F.col("qflag").isNull() & (F.col("observation") == "TMAX"))
+    return (tmax.groupBy("station", F.substring("date", 1, 6).alias("month"))
+                .agg(F.count(F.lit(1)).alias("days"), (F.avg("value") / 10.0).alias("mean_tmax"),
+                     (F.min("value") / 10.0).alias("min_tmax"), (F.max("value") / 10.0).alias("max_tmax")))
+
+
+def run_monthly_station_tmax(spark: SparkSession, table_dir: str) -> DataFrame:
+    obs = read_table(spark, table_dir, "observations").select("station", "date", "observation", "value", "qflag")
+    return monthly_station_tmax(obs)
+
+
+MONTHLY_STATION_TMAX_SQL = """
+SELECT station, substr(date, 1, 6) AS month, count(*) AS days, avg(value) / 10.0 AS mean_tmax,
+       min(value) / 10.0 AS min_tmax, max(value) / 10.0 AS max_tmax
+FROM observations WHERE qflag IS NULL AND observation = 'TMAX' GROUP BY 1, 2
+"""
+
 WEATHER_ETL_SQL = """
 SELECT station, date, value / 10.0 AS tmax FROM observations
 WHERE qflag IS NULL AND starts_with(station, 'CA') AND observation = 'TMAX'

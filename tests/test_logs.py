@@ -113,3 +113,15 @@ def test_grammar_regex_runs_once_per_line(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_replace") == 1
     assert "RLIKE(line" not in plan
+
+
+def test_host_hourly_peaks(spark, sf_dir, duck):
+    rows = [("f", 'h1 - - [01/Aug/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 1'),
+            ("f", 'h1 - - [01/Aug/1995:00:59:01 -0400] "GET /b HTTP/1.0" 200 1'),
+            ("f", 'h1 - - [01/Aug/1995:01:00:01 -0400] "GET /a HTTP/1.0" 200 1'),
+            ("f", 'h2 - - [01/Aug/1995:03:00:01 -0400] "GET /a HTTP/1.0" 200 1'),
+            ("f", 'h2 - - [01/Aug/1995:04:00:01 -0400] "GET /a HTTP/1.0" 200 1')]
+    df = spark.createDataFrame(rows, "file_name STRING, line STRING")
+    got = sorted(tuple(r) for r in logs.host_hourly_peaks(df).collect())
+    assert got == [("h1", "1995-08-01 00", 2), ("h2", "1995-08-01 03", 1), ("h2", "1995-08-01 04", 1)]
+    assert_same(logs.run_host_hourly_peaks(spark, sf_dir), duck, logs.HOST_HOURLY_PEAKS_SQL)

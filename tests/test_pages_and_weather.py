@@ -91,3 +91,11 @@ def test_remote_scan_pushes_filter_and_projection(spark, sf_dir):
     assert "PushedFilters: [IsNull(qflag), StringStartsWith(station,CA), IsNotNull(observation), " \
            "EqualTo(observation,TMAX)]" in plan or "StringStartsWith(station,CA)" in plan
     assert "ReadSchema: struct<station:string,date:string,observation:string,value:int,qflag:string>" in plan
+
+
+def test_monthly_station_tmax(spark, sf_dir, duck):
+    got = {(r.station, r.month): (r.days, r.mean_tmax) for r in
+           weather.monthly_station_tmax(observations(spark)).collect()}
+    assert got == {("CA1", "201701"): (1, 25.0), ("US1", "201701"): (1, 20.0),
+                   ("CA3", "201701"): (1, 30.0), ("Ca4", "201701"): (1, 10.0)}
+    assert_same(weather.run_monthly_station_tmax(spark, sf_dir), duck, weather.MONTHLY_STATION_TMAX_SQL)

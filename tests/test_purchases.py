@@ -198,3 +198,11 @@ def test_bulk_load_from_files_aborts_on_bad_record(spark, tmp_path):
     with pytest.raises(Exception):
         P.load_table_from_files(spark, "warehouse_files", "purchases_bad", str(bad), "csv",
                                 P.WAREHOUSE_TABLES["purchases"])
+
+
+def test_exact_summary_keeps_all_null_groups(spark):
+    from spindle.operators.relational import exact_summary
+    rows = [("a", Decimal("1.00")), ("a", Decimal("3.00")), ("a", None), ("b", None), ("b", None)]
+    df = spark.createDataFrame(rows, "k STRING, v DECIMAL(7,2)")
+    got = {r.k: (r["count"], r.total, r.average, r.median) for r in exact_summary(df, ["k"], "v").collect()}
+    assert got == {"a": (2, Decimal("4.00"), 2.0, 2.0), "b": (0, None, None, None)}

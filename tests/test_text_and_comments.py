@@ -112,3 +112,12 @@ def test_odd_tables(spark, data_root):
     assert df.count() == spark.read.parquet(os.path.join(odd, "comments.parquet")) \
         .select("subreddit").distinct().count()
     assert comments.run_relative_score(spark, odd).where(F.col("relative_score").isNull()).count() == 0
+
+
+def test_forum_daily_activity(spark, sf_dir, duck):
+    rows = [("f", 3, "86400"), ("f", None, "86399"), ("f", 5, "not a time"), (None, 1, "0")]
+    df = spark.createDataFrame(rows, "subreddit STRING, score BIGINT, created_utc STRING")
+    got = sorted((r.subreddit or "", str(r.day), r.comments, r.scored) for r in
+                 comments.forum_daily_activity(df).collect())
+    assert got == [("", "1970-01-01", 1, 1), ("f", "1970-01-01", 1, 0), ("f", "1970-01-02", 1, 1)]
+    assert_same(comments.run_forum_daily_activity(spark, sf_dir), duck, comments.FORUM_DAILY_ACTIVITY_SQL)
