@@ -78,11 +78,17 @@ def fit_colour_model(colours: DataFrame, space: str, seed: int = 42, n_labels: i
     return model, multiclass_f1(model.transform(validation))
 
 
-def colour_classifier(colours: DataFrame, seed: int = 42, n_labels: int = 11) -> DataFrame:
-    """(space, f1) for an RGB and a LAB model."""
+def colour_classifier(colours: DataFrame, seed: int = 42, n_labels: int = 11,
+                      model_dir: str | None = None) -> DataFrame:
+    """(space, f1) for an RGB and a LAB model; with ``model_dir`` each
+    fitted pipeline is saved to ``<model_dir>/<space>``."""
     spark = colours.sparkSession
-    rows = [(space, float(fit_colour_model(colours, space, seed, n_labels)[1]))
-            for space in ("rgb", "lab")]
+    rows = []
+    for space in ("rgb", "lab"):
+        model, f1 = fit_colour_model(colours, space, seed, n_labels)
+        if model_dir:
+            model.write().overwrite().save(f"{model_dir.rstrip('/')}/{space}")
+        rows.append((space, float(f1)))
     return spark.createDataFrame(rows, "space STRING, f1 DOUBLE")
 
 

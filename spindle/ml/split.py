@@ -32,3 +32,4 @@ def train_validation_split(df: DataFrame, seed: int, validation_share: float = 0
     sided = split_sides(df, seed, validation_share, columns, "_side")
     return (sided.where("_side = 'train'").drop("_side"),
             sided.where("_side = 'validation'").drop("_side"))
+
