@@ -79,10 +79,13 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Large inputs already arrive in many splits and pass through unchanged,
     so this never adds a shuffle where the scan is already parallel.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_nested_json(spark: SparkSession, path: str, schema: T.StructType | str,

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import types as T
 
@@ -96,15 +97,16 @@ def latest_results(spark: SparkSession, out: str, keys: list[str],
                    schema: T.StructType | None = None) -> DataFrame:
     """The latest emitted row per key from an ``emit_updates`` table; an
     empty table of ``schema`` when the stream has emitted nothing yet."""
-    if schema is not None:
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(out)
-        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
-            return spark.createDataFrame([], schema)
-        schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        emitted = spark.read.schema(schema).parquet(out)
-    else:
-        emitted = spark.read.parquet(out)
+    try:
+        if schema is None:
+            emitted = spark.read.parquet(out)
+        else:
+            full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+            emitted = spark.read.schema(full).parquet(out)
+    except AnalysisException as err:
+        if schema is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (emitted.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
                    .drop("_rn", "batch_id"))
