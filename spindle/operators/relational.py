@@ -260,7 +260,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str] | None = Non
 def upsert(base: DataFrame, updates: DataFrame, keys: list[str],
            order: list[str] | None = None) -> DataFrame:
     """Merge ``updates`` into ``base``: an update replaces the base row with
-    the same key, otherwise it is added; the last update per key wins."""
-    latest = latest_per_key(updates, keys, order)
-    kept = base.join(latest.select(*keys), keys, "left_anti")
-    return kept.unionByName(latest.select(*base.columns))
+    the same key, otherwise it is added; among several updates of one key
+    the last by ``order`` wins.
+
+    Both inputs are read once and meet in a single shuffle on the key: the
+    union is ranked per key with updates ahead of the base.
+    """
+    columns = base.columns
+    tagged = (base.select(*columns, F.lit(0).alias("_src"))
+                  .unionByName(updates.select(*columns, F.lit(1).alias("_src"))))
+    ranking = [F.col("_src").desc()] + [F.col(o).desc() for o in (order or [])]
+    w = Window.partitionBy(*keys).orderBy(*ranking)
+    return (tagged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+                  .select(*columns))

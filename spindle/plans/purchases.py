@@ -326,12 +326,17 @@ PARTITIONED_COLUMNS = ["purchid", "custid", "pmid", "amenid", "amount"]
 
 
 def write_partitioned_purchases(purchases: DataFrame, path: str) -> None:
-    """Headerless CSV folders ``pdate=YYYY-MM-DD``. Range partitioning on
-    (pdate, purchid) keeps each date's rows in few files while a busy date
-    still spreads over several write tasks."""
+    """Headerless CSV folders ``pdate=YYYY-MM-DD``.
+
+    Range partitioning on (pdate, purchid) keeps each date's rows in few
+    files, splits a busy date over several write tasks, and keeps the
+    write parallel however small the table is. Its sampling pass re-reads
+    only a plain scan here, so it costs little.
+    """
     n = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (purchases.select(*PARTITIONED_COLUMNS, "pdate")
               .repartitionByRange(n, "pdate", "purchid")
+              .sortWithinPartitions("pdate", "purchid")
               .write.mode("errorifexists").option("header", "false")
               .partitionBy("pdate").csv(path))
 

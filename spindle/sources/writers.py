@@ -47,14 +47,22 @@ def write_split(df: DataFrame, path: str, routes: list[tuple[str, Column]],
     labelled.write.mode(mode).partitionBy(route_col).format(fmt).save(path)
 
 
-def append_keyed_table(df: DataFrame, key: list[str], fmt: str = "parquet",
-                       partitions: int | None = None, **options) -> None:
-    """Append rows to a keyed table, clustered by its partition key.
+def clustered(df: DataFrame, partition_key: list[str], sort_key: list[str] | None = None) -> DataFrame:
+    """Cluster rows by ``partition_key`` for a write, sorted by
+    ``sort_key`` within each task.
 
-    Rows are range-partitioned and sorted on the full key, so each
-    partition key lands contiguously, while a key that holds a large
-    share of the rows is spread over several write tasks instead of one.
+    A rebalance hint hash-partitions on the key and lets adaptive execution
+    split any partition that grows too large, so a key holding a large
+    share of the rows is written by several tasks instead of one, without
+    the extra sampling pass a range partitioning would need.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartitionByRange(int(n), *key).sortWithinPartitions(*key)
+    out = df.hint("rebalance", *partition_key)
+    return out.sortWithinPartitions(*(sort_key or partition_key))
+
+
+def append_keyed_table(df: DataFrame, key: list[str], fmt: str = "parquet",
+                       partition_key: list[str] | None = None, **options) -> None:
+    """Append rows to a keyed table, co-located by its partition key
+    (default: the first key column) and sorted by the full key."""
+    (clustered(df, partition_key or key[:1], key)
        .write.format(fmt).mode("append").options(**options).save())
