@@ -139,32 +139,40 @@ def _tmax(spark, table_dir):
 
 
 def trained_model_path(spark: SparkSession, table_dir: str, use_yesterday: bool = True,
-                       seed: int = 42, held_out_stations: bool = False) -> tuple[str, DataFrame]:
-    """Train (once per session and input) and save a forecast model;
-    returns (path, validation metrics). With ``held_out_stations`` a
-    quarter of the stations is kept out of training entirely."""
+                       seed: int = 42, held_out_stations: bool = False,
+                       model_path: str | None = None) -> tuple[str, DataFrame]:
+    """Train and save a forecast model; returns (path, validation metrics).
+
+    Without ``model_path`` the model goes to a fresh folder and is trained
+    once per session and input, so the scoring jobs reuse it. With
+    ``held_out_stations`` a quarter of the stations is kept out of
+    training entirely.
+    """
     key = (table_dir, use_yesterday, seed, held_out_stations)
-    if key in _TRAINED:
+    if model_path is None and key in _TRAINED:
         return _TRAINED[key]
     tmax = _tmax(spark, table_dir)
     if held_out_stations:
         tmax = split_sides(tmax, seed, columns=["station"]).where("side = 'train'").drop("side")
     model, metrics = train_forecast(tmax, use_yesterday, seed)
-    path = output_dir(spark, "forecast-model")
+    path = model_path or output_dir(spark, "forecast-model")
     save_model(model, path)
     metrics = metrics.checkpoint(eager=True)
-    _TRAINED[key] = (path, metrics)
+    if model_path is None:
+        _TRAINED[key] = (path, metrics)
     return path, metrics
 
 
-def run_train_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Fit with yesterday's value, save, and report validation r2/rmse."""
-    return trained_model_path(spark, table_dir, True)[1]
+def run_train_forecast(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit with yesterday's value, save to ``model_path`` (or a fresh
+    folder), and report validation r2/rmse."""
+    return trained_model_path(spark, table_dir, True, model_path=model_path)[1]
 
 
-def run_train_forecast_today_only(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_train_forecast_today_only(spark: SparkSession, table_dir: str,
+                                  model_path: str | None = None) -> DataFrame:
     """Fit without yesterday's value, save, and report validation r2/rmse."""
-    return trained_model_path(spark, table_dir, False)[1]
+    return trained_model_path(spark, table_dir, False, model_path=model_path)[1]
 
 
 def run_evaluate_forecast(spark: SparkSession, table_dir: str, seed: int = 42) -> DataFrame:

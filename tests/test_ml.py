@@ -140,3 +140,14 @@ def test_nested_json_reader_skips_malformed(spark, tmp_path):
                      F.try_variant_get("tags", "$.missing", "string").alias("m"), "ts").collect()
     assert [(r.amenid, r.c, r.m, str(r.ts)) for r in rows] == [
         ("1", "sushi", None, "2020-01-01 10:00:00"), ("2", None, None, "2021-01-01 00:00:00")]
+
+
+def test_saved_model_scores_raw_rows(spark, sf_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    path = str(tmp_path / "model")
+    metrics = forecast.run_train_forecast_today_only(spark, sf_dir, model_path=path).first()
+    assert metrics.r2 is not None and metrics.rmse > 0
+    model = PipelineModel.load(path)
+    raw = spark.read.parquet(os.path.join(sf_dir, "tmax.parquet"))
+    scored = model.transform(raw)
+    assert "prediction" in scored.columns and scored.where("prediction IS NOT NULL").count() > 0
