@@ -74,3 +74,34 @@ def test_path_follows_parents(spark, sf_dir):
     assert path[0].node == "0"
     for prev, cur in zip(path, path[1:]):
         assert known[cur.node].parent == prev.node and cur.step == prev.step + 1
+
+
+def test_search_matches_python_bfs(spark, sf_dir):
+    import pyarrow.parquet as pq
+    lines = pq.read_table(os.path.join(sf_dir, "adjacency.parquet")).column(0).to_pylist()
+    succ = {}
+    for line in lines:
+        if ":" not in line:
+            continue
+        node, rest = line.split(":", 1)
+        node = node.strip()
+        if node:
+            succ.setdefault(node, set()).update(t for t in rest.split() if t)
+    dist, parent, frontier = {"0": 0}, {"0": None}, ["0"]
+    for d in range(1, 7):
+        reached = {}
+        for u in frontier:
+            for v in succ.get(u, ()):
+                if v not in dist:
+                    reached[v] = min(reached.get(v, u), u)
+        for v, p in reached.items():
+            dist[v], parent[v] = d, p
+        frontier = list(reached)
+    got = {r.node: (r.parent, r.distance) for r in graph.run_hop_distances(spark, sf_dir).collect()}
+    assert got == {n: (parent[n], dist[n]) for n in dist}
+    far = max(dist.values())
+    dest = min(n for n in dist if dist[n] == far)
+    path = [dest]
+    while parent[path[-1]] is not None:
+        path.append(parent[path[-1]])
+    assert [r.node for r in graph.run_shortest_path(spark, sf_dir).collect()] == path[::-1]

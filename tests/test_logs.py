@@ -125,3 +125,30 @@ def test_host_hourly_peaks(spark, sf_dir, duck):
     got = sorted(tuple(r) for r in logs.host_hourly_peaks(df).collect())
     assert got == [("h1", "1995-08-01 00", 2), ("h2", "1995-08-01 03", 1), ("h2", "1995-08-01 04", 1)]
     assert_same(logs.run_host_hourly_peaks(spark, sf_dir), duck, logs.HOST_HOURLY_PEAKS_SQL)
+
+
+def test_load_logs_matches_python_parser(spark, sf_dir):
+    import datetime as dt
+    import re
+
+    import pyarrow.parquet as pq
+    # Python's \S on text excludes exactly the Unicode white space and
+    # U+001C..U+001F that the grammar forbids inside a token.
+    tok = r"(\S+)"
+    grammar = re.compile(rf"{tok} - - \[{tok} [+-][0-9]+\] \"[A-Z]+ {tok} HTTP/[0-9]\.[0-9]\" [0-9]+ ([0-9]+)")
+    want = []
+    for line in pq.read_table(os.path.join(sf_dir, "access_log.parquet"), columns=["line"]).column(0).to_pylist():
+        m = grammar.fullmatch(line)
+        if not m or int(m.group(4)) > 2**31 - 1:
+            continue
+        try:
+            when = dt.datetime.strptime(m.group(2), "%d/%b/%Y:%H:%M:%S")
+        except ValueError:
+            when = None
+        want.append((m.group(1), when, m.group(3), int(m.group(4))))
+    got = [(r.host, r.datetime, r.path, r.bytes) for r in
+           logs.run_load_logs(spark, sf_dir).select("host", "datetime", "path", "bytes").collect()]
+    def key(r):
+        return (r[0], str(r[1]), r[2], r[3])
+
+    assert sorted(got, key=key) == sorted(want, key=key)
