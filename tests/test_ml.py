@@ -9,13 +9,13 @@ from spindle.ml import colours, forecast
 from spindle.ml.split import split_sides
 
 
-def test_lab_checks(spark):
+def test_lab_known_values(spark):
     df = spark.createDataFrame([(255, 0, 0), (0, 0, 255), (0, 0, 0)], "R INT, G INT, B INT")
     got = [tuple(round(v, 2) for v in (r.lab_l, r.lab_a, r.lab_b)) for r in colours.with_lab(df).collect()]
     assert got == [(53.24, 80.09, 67.2), (32.3, 79.19, -107.86), (0.0, 0.0, 0.0)]
 
 
-def test_hsv_checks(spark):
+def test_hsv_known_values(spark):
     df = spark.createDataFrame([(255, 255, 0), (187, 0, 187), (150, 150, 150)], "R INT, G INT, B INT")
     got = [tuple(round(v, 4) for v in (r.h, r.s, r.v)) for r in colours.with_hsv(df).collect()]
     assert got == [(0.1667, 1.0, 1.0), (0.8333, 1.0, 0.7333), (0.0, 0.0, 0.5882)]
