@@ -15,7 +15,6 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spindle.ml.metrics import regression_metrics
 from spindle.ml.split import split_sides, train_validation_split

@@ -19,10 +19,6 @@ from spindle.session import ensure_checkpoint_dir
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 # ---------------------------------------------------------------- joins
 
 def broadcast_when_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from spindle.operators.relational import broadcast_when_small, top_per_group
 from spindle.session import output_dir
 from spindle.sources.readers import read_csv, read_json, read_table
-from spindle.sources.writers import write_csv, write_split, write_text
+from spindle.sources.writers import write_csv, write_split
 
 AVERAGE_SCHEMA = T.StructType([T.StructField("subreddit", T.StringType()),
                                T.StructField("avg_score", T.DoubleType())])

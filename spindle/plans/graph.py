@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.operators.graph import (KNOWN_SCHEMA, adjacency_heads, adjacency_to_edges,
+from spindle.operators.graph import (adjacency_heads, adjacency_to_edges,
                                      breadth_first, walk_back)
 from spindle.session import output_dir
 from spindle.sources.readers import read_table

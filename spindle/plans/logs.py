@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle import schemas
-from spindle.functions.logs import LOG_LINE_PATTERN, parse_log_lines, valid_log_lines
+from spindle.functions.logs import parse_log_lines, valid_log_lines
 from spindle.operators.relational import pearson, top_per_group, upsert
 from spindle.session import output_dir
 from spindle.sources.readers import read_keyed_table, read_table, spread_input
