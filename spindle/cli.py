@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files spindle.zip -m spindle.cli JOB TABLE_DIR [--out PATH] [--show N]
+    spark-submit --py-files spindle.zip spindle/cli.py JOB TABLE_DIR [--out PATH] [--show N]
 
 JOB is a ``run_*`` function name without the prefix, e.g. ``temperature_range``
 or ``spend_by_origin``; ``--list`` prints them. The result is written as
