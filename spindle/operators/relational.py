@@ -244,6 +244,36 @@ def steps_to_threshold(df: DataFrame, key: str, order: list[str], value: str,
 
 # ----------------------------------------------------------------- keyed
 
+# Largest run of stored rows numbered inside one window partition.
+OCCURRENCE_BUCKET_ROWS = 1 << 20
+
+
+def with_occurrence(df: DataFrame, group: list[str], source: str, row: str,
+                    out: str = "occurrence") -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... in stored order
+    (``source`` file, then ``row`` index).
+
+    Identical rows get the numbers 1..k whatever their stored layout, so
+    anything derived from (group, occurrence) does not change when the
+    same data is stored differently. A group holding a very large share
+    of the rows is never numbered in one task: rows are cut into buckets
+    of at most ``OCCURRENCE_BUCKET_ROWS`` consecutive stored rows, each
+    bucket's rows are numbered in their own window, and a running count
+    over the (few) buckets of a group gives each bucket's offset.
+    """
+    bucketed = df.withColumn("_bucket", F.struct(F.col(source).alias("s"),
+                                                 F.floor(F.col(row) / OCCURRENCE_BUCKET_ROWS).alias("b")))
+    keys = [*group, "_bucket"]
+    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy(*keys).orderBy(F.col(row))
+    numbered = bucketed.withColumn("_k", F.row_number().over(within))
+    return (numbered.join(offsets, keys)
+                    .withColumn(out, F.col("_before") + F.col("_k"))
+                    .drop("_bucket", "_before", "_k"))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
                    ) -> DataFrame:
     """One row per key: the last by ``order`` (any one when no order)."""

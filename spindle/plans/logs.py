@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle import schemas
 from spindle.functions.logs import parse_log_lines, valid_log_lines
-from spindle.operators.relational import pearson, top_per_group, upsert
+from spindle.operators.relational import pearson, top_per_group, upsert, with_occurrence
 from spindle.session import output_dir
 from spindle.sources.readers import read_keyed_table, read_table, spread_input
 from spindle.sources.writers import append_keyed_table
@@ -92,16 +92,17 @@ def malformed_log_lines(lines: DataFrame) -> DataFrame:
 def load_logs(lines: DataFrame) -> DataFrame:
     """Typed log rows (host, datetime, path, bytes, id) of valid lines.
 
-    ``id`` is the hex MD5 of the log file name, the line and the row's
-    stored position (``_source`` file and ``_row`` index columns), so it is
-    unique per row, identical copies of a line get different ids, and
-    loading the same stored input again reproduces every id. It needs no
-    shuffle, whatever the number of identical copies.
+    ``id`` is the hex MD5 of the log file name, the line and the line's
+    occurrence number among identical lines of that file (numbered in
+    stored order from the ``_source`` file and ``_row`` index columns). It
+    is unique per row and depends only on the log's content: loading the
+    same log again, however it is stored, reproduces every id.
     """
     valid = valid_log_lines(lines)
-    ident = F.md5(F.concat_ws("\n", F.col("file_name"), F.col("line"), F.col("_source"),
-                              F.col("_row").cast("string")))
-    return valid.select("host", "datetime", "path", "bytes", ident.alias("id"))
+    numbered = with_occurrence(valid, ["file_name", "line"], "_source", "_row")
+    ident = F.md5(F.concat_ws("\n", F.col("file_name"), F.col("line"),
+                              F.col("occurrence").cast("string")))
+    return numbered.select("host", "datetime", "path", "bytes", ident.alias("id"))
 
 
 def write_log_table(logs: DataFrame, path: str) -> None:

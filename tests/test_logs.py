@@ -152,3 +152,33 @@ def test_load_logs_matches_python_parser(spark, sf_dir):
         return (r[0], str(r[1]), r[2], r[3])
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_ids_follow_occurrences_not_storage(spark):
+    import hashlib
+    rows = [("a.log", GOOD, "s1", 0), ("a.log", GOOD, "s1", 5), ("b.log", GOOD, "s2", 0),
+            ("a.log", LINES[9], "s2", 7)]
+    df = spark.createDataFrame(rows, "file_name STRING, line STRING, _source STRING, _row BIGINT")
+    moved = spark.createDataFrame([(f, line, "other", 100 - r) for f, line, _, r in rows],
+                                  "file_name STRING, line STRING, _source STRING, _row BIGINT")
+    a = sorted(r.id for r in logs.load_logs(df).collect())
+    b = sorted(r.id for r in logs.load_logs(moved).collect())
+    assert a == b and len(set(a)) == 4
+
+    def md5(*parts):
+        return hashlib.md5("\n".join(parts).encode()).hexdigest()
+
+    assert a == sorted([md5("a.log", GOOD, "1"), md5("a.log", GOOD, "2"), md5("b.log", GOOD, "1"),
+                        md5("a.log", LINES[9], "1")])
+
+
+def test_occurrence_numbering_across_buckets(spark):
+    from spindle.operators import relational
+    # one line copied across three storage buckets and two files
+    bucket = relational.OCCURRENCE_BUCKET_ROWS
+    rows = [("f", "x", "s1", r) for r in (0, 1, bucket + 3, 2 * bucket)] + [("f", "x", "s0", 9), ("f", "y", "s1", 2)]
+    df = spark.createDataFrame(rows, "file_name STRING, line STRING, _source STRING, _row BIGINT")
+    got = sorted((r.line, r._source, r._row, r.occurrence) for r in
+                 relational.with_occurrence(df, ["file_name", "line"], "_source", "_row").collect())
+    assert got == [("x", "s0", 9, 1), ("x", "s1", 0, 2), ("x", "s1", 1, 3), ("x", "s1", bucket + 3, 4),
+                   ("x", "s1", 2 * bucket, 5), ("y", "s1", 2, 1)]
