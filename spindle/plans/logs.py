@@ -98,11 +98,13 @@ def load_logs(lines: DataFrame) -> DataFrame:
     is unique per row and depends only on the log's content: loading the
     same log again, however it is stored, reproduces every id.
     """
-    valid = valid_log_lines(lines)
-    numbered = with_occurrence(valid, ["file_name", "line"], "_source", "_row")
+    # Identical lines are all valid or all invalid, so raw lines are
+    # numbered before the (costly) parse, which then runs once per line.
+    numbered = with_occurrence(lines, ["file_name", "line"], "_source", "_row")
+    valid = valid_log_lines(numbered)
     ident = F.md5(F.concat_ws("\n", F.col("file_name"), F.col("line"),
                               F.col("occurrence").cast("string")))
-    return numbered.select("host", "datetime", "path", "bytes", ident.alias("id"))
+    return valid.select("host", "datetime", "path", "bytes", ident.alias("id"))
 
 
 def write_log_table(logs: DataFrame, path: str) -> None:
