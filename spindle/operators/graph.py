@@ -64,8 +64,10 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     partitioned table and only the frontier is shuffled."""
     spark = edges.sparkSession
     n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    prepared = (edges.where(F.col("src") != F.col("dst")).distinct()
-                     .repartition(n, "src"))
+    # Hash partitioning on src already clusters every (src, dst) pair, so
+    # the de-duplication after it needs no second shuffle.
+    prepared = (edges.where(F.col("src") != F.col("dst"))
+                     .repartition(n, "src").dropDuplicates(["src", "dst"]))
     return prepared.checkpoint(eager=True)
 
 
