@@ -100,9 +100,11 @@ def breadth_first(spark: SparkSession, edges: DataFrame, source: str,
             known = spark.read.schema(KNOWN_SCHEMA).parquet(path)
         else:
             known = known.checkpoint(eager=True)
-        frontier = known.where(F.col("distance") == i + 1)
+        if i == max_hops - 1:
+            break
         if stop_at is not None and not known.where(F.col("node") == stop_at).isEmpty():
             break
+        frontier = known.where(F.col("distance") == i + 1)
         if frontier.isEmpty():
             break
     return known
