@@ -87,7 +87,7 @@ def colour_classifier(colours: DataFrame, seed: int = 42, n_labels: int = 11,
     for space in ("rgb", "lab"):
         model, f1 = fit_colour_model(colours, space, seed, n_labels)
         if model_dir:
-            model.write().overwrite().save(f"{model_dir.rstrip('/')}/{space}")
+            model.write().save(f"{model_dir.rstrip('/')}/{space}")
         rows.append((space, float(f1)))
     return spark.createDataFrame(rows, "space STRING, f1 DOUBLE")
 

@@ -84,7 +84,8 @@ def train_forecast(tmax: DataFrame, use_yesterday: bool = True, seed: int = 42,
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline; an existing path is an error, never replaced."""
+    model.write().save(path)
 
 
 def evaluate_forecast(model_path: str, tmax: DataFrame) -> DataFrame:

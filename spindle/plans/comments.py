@@ -99,7 +99,7 @@ def _run_relative(spark, table_dir, out, broadcast, name):
     # text so a NULL author stays distinguishable from the string 'null'.
     lines = result.select(F.format_string("%s\t%s", F.col("relative_score").cast("string"),
                                           F.to_json(F.struct("author"))).alias("value"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
     back = spark.read.text(path)
     parts = F.split("value", "\t", 2)
     return (back.select(F.get(parts, 0).cast("double").alias("relative_score"),

@@ -48,33 +48,42 @@ def _raw_csv_copy(spark: SparkSession, table_dir: str, path: str, compression: s
 
 
 def run_weather_etl(spark: SparkSession, table_dir: str, out: str | None = None,
-                    prefix: str = "CA") -> DataFrame:
+                    prefix: str = "CA", replace_output: bool = False) -> DataFrame:
     """Read the readings as CSV with a declared schema, keep unflagged
-    TMAX of ``prefix`` stations and write gzip JSON lines (replacing
-    earlier output)."""
-    base = out or output_dir(spark, "weather_etl")
-    raw = f"{base}/input-csv"
+    TMAX of ``prefix`` stations and write gzip JSON lines to ``out``.
+
+    With ``replace_output`` the caller lets a rerun replace the earlier
+    output at ``out``; otherwise an existing output is an error and nothing
+    is deleted. (The CSV form of the table is written to a fresh folder on
+    every run.)
+    """
+    path = out or output_dir(spark, "weather_etl")
+    raw = output_dir(spark, "weather-csv")
     _raw_csv_copy(spark, table_dir, raw, None)
     obs = read_csv(spark, raw, schemas.OBSERVATIONS)
-    write_json(weather_etl(obs, prefix), f"{base}/output", compression="gzip")
-    return read_json(spark, f"{base}/output", TMAX_SCHEMA)
+    write_json(weather_etl(obs, prefix), path, compression="gzip",
+               mode="overwrite" if replace_output else "errorifexists")
+    return read_json(spark, path, TMAX_SCHEMA)
 
 
 def run_weather_etl_remote(spark: SparkSession, table_dir: str, out: str | None = None,
-                           prefix: str = "CA", uri: str | None = None) -> DataFrame:
+                           prefix: str = "CA", uri: str | None = None,
+                           replace_output: bool = False) -> DataFrame:
     """The same ETL from gzip CSV at a file-system URI (an object store on
     a cluster), with the filter and projection declared on the scan so
     the reader drops rows and columns before they reach the rest of the
-    plan. Without ``uri`` the gzip CSV is first produced from the table."""
-    base = out or output_dir(spark, "weather_etl_remote")
+    plan. Without ``uri`` the gzip CSV is first produced from the table in
+    a fresh folder."""
+    path = out or output_dir(spark, "weather_etl_remote")
     if uri is None:
-        uri = f"{base}/input-csv-gz"
+        uri = output_dir(spark, "weather-csv-gz")
         _raw_csv_copy(spark, table_dir, uri, "gzip")
     scanned = read_filtered_csv(spark, uri, schemas.OBSERVATIONS, tmax_filter(prefix),
                                 ["station", "date", "value"])
     result = scanned.select("station", "date", (F.col("value") / 10.0).alias("tmax"))
-    write_json(result, f"{base}/output", compression="gzip")
-    return read_json(spark, f"{base}/output", TMAX_SCHEMA)
+    write_json(result, path, compression="gzip",
+               mode="overwrite" if replace_output else "errorifexists")
+    return read_json(spark, path, TMAX_SCHEMA)
 
 
 def station_day_extremes(observations: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Sinks. Each writes one DataFrame in a single pass."""
+"""Sinks. Each writes one DataFrame in a single pass.
+
+Every sink refuses to write over an existing path unless the caller asks
+for ``mode="overwrite"``, so no job removes data it did not create.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def write_text(df: DataFrame, path: str, template: str, columns: list[str],
-               mode: str = "overwrite", compression: str | None = None) -> None:
+               mode: str = "errorifexists", compression: str | None = None) -> None:
     """Formatted text lines such as ``'%s\\t%d'`` or ``'%s\\t(%d, %s)'``."""
     line = F.format_string(template, *[F.col(c) for c in columns])
     writer = df.select(line.alias("value")).write.mode(mode)
@@ -17,22 +21,23 @@ def write_text(df: DataFrame, path: str, template: str, columns: list[str],
 
 
 def write_json(df: DataFrame, path: str, compression: str | None = None,
-               mode: str = "overwrite") -> None:
-    """JSON lines, optionally gzip; ``overwrite`` replaces earlier output."""
+               mode: str = "errorifexists") -> None:
+    """JSON lines, optionally gzip; ``mode="overwrite"`` replaces earlier
+    output."""
     writer = df.write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV."""
     df.write.mode(mode).option("header", "false").csv(path)
 
 
 def write_split(df: DataFrame, path: str, routes: list[tuple[str, Column]],
                 fmt: str = "json", route_col: str = "route",
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Send each row to one folder per route in a single pass.
 
     ``routes`` is an ordered list of (label, predicate); the first true

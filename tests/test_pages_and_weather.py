@@ -99,3 +99,16 @@ def test_monthly_station_tmax(spark, sf_dir, duck):
     assert got == {("CA1", "201701"): (1, 25.0), ("US1", "201701"): (1, 20.0),
                    ("CA3", "201701"): (1, 30.0), ("Ca4", "201701"): (1, 10.0)}
     assert_same(weather.run_monthly_station_tmax(spark, sf_dir), duck, weather.MONTHLY_STATION_TMAX_SQL)
+
+
+def test_weather_output_is_replaced_only_on_request(spark, sf_dir):
+    import tempfile
+
+    import pytest
+    out = os.path.join(tempfile.mkdtemp(prefix="wx-"), "tmax")
+    first = weather.run_weather_etl(spark, sf_dir, out).count()
+    with pytest.raises(Exception):
+        weather.run_weather_etl(spark, sf_dir, out, prefix="US")
+    assert spark.read.json(out).count() == first
+    replaced = weather.run_weather_etl(spark, sf_dir, out, prefix="US", replace_output=True)
+    assert replaced.count() > 0 and replaced.where("station NOT LIKE 'US%'").count() == 0
