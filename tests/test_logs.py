@@ -182,3 +182,15 @@ def test_occurrence_numbering_across_buckets(spark):
                  relational.with_occurrence(df, ["file_name", "line"], "_source", "_row").collect())
     assert got == [("x", "s0", 9, 1), ("x", "s1", 0, 2), ("x", "s1", 1, 3), ("x", "s1", bucket + 3, 4),
                    ("x", "s1", 2 * bucket, 5), ("y", "s1", 2, 1)]
+
+
+def test_ids_with_many_repeated_lines(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(odd, "access_log.parquet"))
+    assert raw.count() > raw.dropDuplicates(["file_name", "line"]).count()
+    a = logs.run_load_logs(spark, odd)
+    b = logs.run_load_logs(spark, odd)
+    assert a.select("id").distinct().count() == a.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    merged = logs.run_upsert_logs(spark, odd)
+    assert merged.count() == a.count() and merged.exceptAll(a).count() == 0
