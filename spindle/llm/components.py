@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spindle.llm.storage import saved
 
 
+def summary(edges: DataFrame) -> Row:
+    """Tells two sets of edges apart: their number and the sum of their hashes."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label each node of undirected ``links`` (a, b) with the smallest node
     that it reaches: columns ``node``, ``component``.
@@ -18,8 +23,9 @@ def components(links: DataFrame) -> DataFrame:
     repeated links and an empty table are fine.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v")
-    edges, state = saved(edges.distinct(), "edges"), None
-    while True:
+    edges = saved(edges.distinct(), "edges")
+    before, state = None, summary(edges)
+    while before != state:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         edges = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -27,8 +33,6 @@ def components(links: DataFrame) -> DataFrame:
         edges = (edges.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.withColumnRenamed("m", "v")))
         edges = saved(edges.distinct(), "edges")
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if before == state:
-            break
+        before, state = state, summary(edges)
     roots = edges.select(F.col("v").alias("u"), "v").distinct()
     return edges.unionByName(roots).toDF("node", "component")

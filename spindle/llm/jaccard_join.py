@@ -8,7 +8,7 @@ Which pairs to count follows from the order. Two sets that are similar enough
 share an n-gram among the first few of each, so documents meet in the block of
 each of their first n-grams. A block of many documents is not turned into all
 of its pairs: one member is compared with the others, and after that only
-members that no chain of links joins yet, with twice as many compared in each
+members that no chain of links joins yet, with more and more compared in each
 round until no two parts of any block are left uncompared. So a large group of
 near copies costs about as many comparisons as it has members, and no link
 between two groups is missed.
@@ -181,9 +181,9 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     sets = saved(fragments(docs, width, levels, nodes), "gram-fragments")
 
     links = saved(similar(blocks.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "links")
-    low, high = 2, 4
+    labels = saved(components(links), "labels")
+    low, high = 2, 16
     while True:
-        labels = saved(components(links), "labels")
         # Members not yet compared with all of their block, where the block
         # still has parts that no chain of links joins.
         rest = (blocks.where(f"place >= {low}").join(labels, "node", "left")
@@ -196,8 +196,11 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
                                                     F.col("part").alias("part_a"))
         pairs = (rest.join(hubs, "gram").where("place > at and part != part_a")
                  .select("a", F.col("node").alias("b")).distinct())
-        links = saved(links.unionByName(similar(pairs, sets, percent)), "links")
-        low, high = high, 2 * high
+        more = saved(similar(pairs, sets, percent), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = saved(components(links), "labels")
+        low, high = high, 8 * high
 
     grouped = texts.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("name")).where("group is not null")

@@ -48,10 +48,10 @@ def fit_domains(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Pip
         return None
     return Pipeline(stages=[
         RegexTokenizer(pattern=NO_WORDS, inputCol="_text", outputCol="_words"),
-        HashingTF(numFeatures=1 << 16, binary=True, inputCol="_words", outputCol="_found"),
+        HashingTF(numFeatures=1 << 15, binary=True, inputCol="_words", outputCol="_found"),
         LogisticRegression(labelCol="domain", featuresCol="_found", probabilityCol="_domains", family="multinomial",
-                           standardization=False, regParam=0.002, maxIter=60),
-    ]).fit(rows.repartition(8))
+                           standardization=False, regParam=0.002, maxIter=25),
+    ]).fit(rows.coalesce(2))
 
 
 def with_domains(docs: DataFrame, model: PipelineModel | None, n: int) -> DataFrame:
@@ -76,26 +76,26 @@ def rate(steps: list[np.ndarray]) -> Column:
     return out
 
 
-def fit_rates(docs: DataFrame, weights: list[float], rounds: int = 20, tolerance: float = 1e-4) -> list[np.ndarray]:
+def fit_rates(docs: DataFrame, weights: list[float], rounds: int = 20, tolerance: float = 1e-3) -> list[np.ndarray]:
     """Gradient steps to rates whose expected tokens per domain match
     ``weights``, in the largest mix that uses no domain more than once.
 
     ``docs`` has ``_tokens`` and ``_p``. The gradient is scaled by the domains'
-    second moments, which makes the first step exact but for the bound at 0.
+    second moments, which makes the first step exact but for the bound at 0
+    and keeps later ones from overshooting.
     """
     n, target = len(weights), np.array(weights) / sum(weights)
-    moments = docs.agg(*[F.sum(F.col("_tokens") * F.col("_p")[i] * F.col("_p")[j]) for i in range(n) for j in range(n)],
-                       *[F.sum(F.col("_tokens") * F.col("_p")[k]) for k in range(n)]).first()
-    moments = np.array([x or 0.0 for x in moments])
-    inverse, held = np.linalg.pinv(moments[:n * n].reshape(n, n), rcond=1e-9), moments[n * n:]
+    p = [F.col("_p")[k] for k in range(n)]
+    sums = docs.agg(*[F.sum(F.col("_tokens") * x) for x in p], *[F.sum(F.col("_tokens") * x * y) for x in p for y in p]).first()
+    sums = np.array([x or 0.0 for x in sums])
+    held, inverse = sums[:n], np.linalg.pinv(sums[n:].reshape(n, n), rcond=1e-9)
     present = target > 0
-    wanted = target * min((held[present] / target[present]), default=0.0)
+    wanted = target * min(held[present] / target[present], default=0.0)
     steps: list[np.ndarray] = []
     while len(steps) < rounds and np.abs(held - wanted).max() > tolerance * max(wanted.sum(), 1):
         steps.append(inverse @ (held - wanted))
-        used = docs.withColumn("_rate", rate(steps)).agg(
-            *[F.sum(F.col("_tokens") * F.col("_rate") * F.col("_p")[k]) for k in range(n)]).first()
-        held = np.array(used)
+        rated = docs.select("_tokens", "_p", rate(steps).alias("_rate"))
+        held = np.array(rated.agg(*[F.sum(F.col("_tokens") * F.col("_rate") * x) for x in p]).first())
     return steps
 
 

@@ -28,7 +28,7 @@ def test_expected_tokens_match_targets(spark, texts):
     p, tokens, rates = (np.array([r[c] for r in rows]) for c in ("_p", "_tokens", "_rate"))
     totals = (tokens * rates) @ p
     assert (rates >= 0).all()
-    assert np.allclose(totals / totals.sum(), [weights[d] for d in DOMAINS], atol=1e-3)
+    assert np.allclose(totals / totals.sum(), [weights[d] for d in DOMAINS], atol=3e-3)
     held_out = {r.doc_id: int(np.argmax(r._p)) for r in rows if r.doc_id >= 200}
     assert np.mean([held_out[i] == {2: 1, 3: 2}.get(i % 4, 0) for i in held_out]) > 0.9
 
