@@ -105,21 +105,22 @@ def first_grams(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -
             count = np.where((n > 0) & first_seen(ids, seen), n - (percent * n + 99) // 100 + 1, 0)
             place = np.arange(len(codes)) - np.repeat(offsets[:-1], n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(codes[place < np.repeat(count, n)].view(np.int64)), pa.array(np.repeat(ids, count))],
-                names=["gram", "node"])
+                [pa.array(codes[place < np.repeat(count, n)].view(np.int64)), pa.array(np.repeat(ids, count)),
+                 pa.array(np.repeat(n, count).astype(np.int32))], names=["gram", "node", "n"])
 
-    return docs.select("text").mapInArrow(run, "gram long, node long")
+    return docs.select("text").mapInArrow(run, "gram long, node long, n int")
 
 
-def fragments(docs: DataFrame, width: int, levels: np.ndarray, nodes: DataFrame) -> DataFrame:
+def fragments(docs: DataFrame, width: int, levels: np.ndarray, nodes: DataFrame, first: bool) -> DataFrame:
     """The sets of ``nodes``, cut into fragments: node, n, fragment, grams.
+    With ``first``, only the first quarter of the hashes, as one fragment that
+    every set has, even if it is empty.
 
     A bit filter of fixed size keeps most other documents from being sent;
     the join that follows removes the rest.
     """
-    bit = F.pmod("node", F.lit(FILTER_BITS))
-    held = (nodes.groupBy((bit / 64).cast("int").alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")).alias("bits")).toArrow())
+    held = (nodes.groupBy(F.expr(f"cast(pmod(node, {FILTER_BITS}) div 64 as int)").alias("word"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int)))").alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[held["word"].to_numpy()] = held["bits"].to_numpy()
     packed = bits.view(np.uint8)
@@ -131,31 +132,48 @@ def fragments(docs: DataFrame, width: int, levels: np.ndarray, nodes: DataFrame)
             at = ids % FILTER_BITS
             keep = (n > 0) & ((packed[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
             keep[keep] = first_seen(ids[keep], seen)
-            if not keep.any():
-                continue
-            each = np.repeat(keep, n)
-            codes, owner = codes[each], np.repeat(np.flatnonzero(keep), n[keep])
+            chosen = np.repeat(keep, n)
             part = (codes >> FRAGMENT_SHIFT).astype(np.int64)
-            cut = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))))
+            if first:
+                chosen &= part % 8 < 2
+                ends = np.concatenate(([0], np.cumsum(chosen)))[offsets]
+                cut, owner = np.append(ends[:-1][keep], ends[-1]), np.flatnonzero(keep)
+                part = np.zeros(len(owner), np.int32)
+            else:
+                own, part = np.repeat(np.arange(len(n)), n)[chosen], part[chosen]
+                cut = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (part[1:] != part[:-1]))[:len(own)])
+                owner, part, cut = own[cut], part[cut].astype(np.int32), np.append(cut, len(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[owner[cut]]), pa.array(n[owner[cut]]), pa.array(part[cut].astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.append(cut, len(codes)).astype(np.int32)),
-                                          pa.array(codes.view(np.int64)))],
+                [pa.array(ids[owner]), pa.array(n[owner]), pa.array(part),
+                 pa.ListArray.from_arrays(pa.array(cut.astype(np.int32)), pa.array(codes[chosen].view(np.int64)))],
                 names=["node", "n", "fragment", "grams"])
 
     return (docs.select("text").mapInArrow(run, "node long, n long, fragment int, grams array<long>")
             .repartition("node").dropDuplicates(["node", "fragment"]))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: partial overlaps per
-    fragment, summed per pair."""
-    left = sets.select(F.col("node").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("node").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    shared = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
-    return (pairs.join(right, "b").join(left, ["a", "fragment"])
-            .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-            .groupBy("a", "b", "n_a", "n_b").agg(shared.alias("shared"))
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pair (a, b) and fragment: the sizes of both sets, of both
+    fragments, and of what these share."""
+    left, right = (sets.select(F.col("node").alias(x), "fragment", F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}"))
+                   for x in "ab")
+    return pairs.join(right, "b").join(left, ["a", "fragment"]).select(
+        "a", "b", "n_a", "n_b", (F.size("grams_a") + F.size("grams_b")).alias("held"),
+        F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
+
+
+def similar(docs: DataFrame, pairs: DataFrame, quarters: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    Most candidates differ already in the first quarter by more than similar
+    sets can in all. For the others, partial overlaps are counted in every
+    fragment and summed per pair.
+    """
+    likely = saved(overlaps(pairs, quarters).where(
+        f"{100 + percent} * (held - 2 * shared) <= {100 - percent} * (n_a + n_b)").select("a", "b"), "likely-pairs")
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("node"))
+    return (overlaps(likely, fragments(docs, width, levels, nodes, first=False))
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
             .where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b"))
 
 
@@ -175,28 +193,34 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     texts = saved(describe_sets(docs, width, levels), "gram-sets")
     order = Window.partitionBy("gram").orderBy("node")
     blocks = saved(first_grams(docs, width, percent, levels)
-                   .select("gram", "node", F.first("node").over(order).alias("hub"), F.dense_rank().over(order).alias("place"))
+                   .select("gram", "node", "n", F.first("node").over(order).alias("hub"), F.first("n").over(order).alias("hub_n"),
+                           F.dense_rank().over(order).alias("place"))
                    .where("place > 1"), "gram-blocks")
-    nodes = blocks.select("node").unionByName(blocks.select(F.col("hub").alias("node"))).distinct()
-    sets = saved(fragments(docs, width, levels, nodes), "gram-fragments")
+    nodes = blocks.select(F.explode(F.array("node", "hub")).alias("node"))
+    quarters = saved(fragments(docs, width, levels, nodes, first=True), "gram-quarters")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return saved(similar(docs, pairs, quarters, width, percent, levels), "links")
+
+    def alike(a: str, b: str) -> str:
+        return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
 
-    links = saved(similar(blocks.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "links")
+    links = links_of(blocks.where(alike("n", "hub_n")).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     labels = saved(components(links), "labels")
     low, high = 2, 16
     while True:
         # Members not yet compared with all of their block, where the block
         # still has parts that no chain of links joins.
         rest = (blocks.where(f"place >= {low}").join(labels, "node", "left")
-                .select("gram", "node", "place", F.coalesce("component", "node").alias("part")).distinct())
+                .select("gram", "node", "n", "place", F.coalesce("component", "node").alias("part")).distinct())
         mixed = rest.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
         rest = saved(rest.join(mixed.select("gram"), "gram", "left_semi"), "unjoined")
         if rest.isEmpty():
             break
-        hubs = rest.where(f"place < {high}").select("gram", F.col("node").alias("a"), F.col("place").alias("at"),
-                                                    F.col("part").alias("part_a"))
-        pairs = (rest.join(hubs, "gram").where("place > at and part != part_a")
-                 .select("a", F.col("node").alias("b")).distinct())
-        more = saved(similar(pairs, sets, percent), "links")
+        hubs = rest.where(f"place < {high}").select("gram", F.col("node").alias("a"), F.col("n").alias("hub_n"),
+                                                    F.col("place").alias("at"), F.col("part").alias("part_a"))
+        more = links_of(rest.join(hubs, "gram").where(f"place > at and part != part_a and {alike('n', 'hub_n')}")
+                        .select("a", F.col("node").alias("b")).distinct())
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = saved(components(links), "labels")
