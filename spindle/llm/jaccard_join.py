@@ -111,69 +111,89 @@ def first_grams(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -
     return docs.select("text").mapInArrow(run, "gram long, node long, n int")
 
 
-def fragments(docs: DataFrame, width: int, levels: np.ndarray, nodes: DataFrame, first: bool) -> DataFrame:
-    """The sets of ``nodes``, cut into fragments: node, n, fragment, grams.
-    With ``first``, only the first quarter of the hashes, as one fragment that
-    every set has, even if it is empty.
-
-    A bit filter of fixed size keeps most other documents from being sent;
-    the join that follows removes the rest.
-    """
+def node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bit for each node, by its remainder: of fixed size, so it lets some
+    others pass, and more of them the more nodes there are."""
     held = (nodes.groupBy(F.expr(f"cast(pmod(node, {FILTER_BITS}) div 64 as int)").alias("word"))
             .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int)))").alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[held["word"].to_numpy()] = held["bits"].to_numpy()
-    packed = bits.view(np.uint8)
+    return bits.view(np.uint8)
+
+
+def chosen_sets(batches, width: int, levels: np.ndarray, passed: np.ndarray):
+    """Ids, sizes, grams and owners of the sets that pass a node filter, each
+    once per task."""
+    seen: set[int] = set()
+    for _, _, codes, offsets in grams(batches, width, levels):
+        n, ids = np.diff(offsets), set_ids(codes, offsets)
+        at = ids % FILTER_BITS
+        keep = (n > 0) & ((passed[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+        keep[keep] = first_seen(ids[keep], seen)
+        yield ids[keep], n[keep], codes[np.repeat(keep, n)], np.repeat(np.arange(keep.sum()), n[keep])
+
+
+def parity_bits(docs: DataFrame, width: int, levels: np.ndarray, nodes: DataFrame) -> DataFrame:
+    """A short bit set for each set: every gram flips one bit. Two bit sets of
+    one length differ in no more bits than their sets differ in grams.
+
+    The length is the next power of two from the set's size. Each node also has
+    half that length, to be compared with somewhat smaller sets.
+    """
+    passed = node_filter(nodes)
 
     def run(batches):
-        seen: set[int] = set()
-        for _, _, codes, offsets in grams(batches, width, levels):
-            n, ids = np.diff(offsets), set_ids(codes, offsets)
-            at = ids % FILTER_BITS
-            keep = (n > 0) & ((packed[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
-            keep[keep] = first_seen(ids[keep], seen)
-            chosen = np.repeat(keep, n)
-            part = (codes >> FRAGMENT_SHIFT).astype(np.int64)
-            if first:
-                chosen &= part % 8 < 2
-                ends = np.concatenate(([0], np.cumsum(chosen)))[offsets]
-                cut, owner = np.append(ends[:-1][keep], ends[-1]), np.flatnonzero(keep)
-                part = np.zeros(len(owner), np.int32)
-            else:
-                own, part = np.repeat(np.arange(len(n)), n)[chosen], part[chosen]
-                cut = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (part[1:] != part[:-1]))[:len(own)])
-                owner, part, cut = own[cut], part[cut].astype(np.int32), np.append(cut, len(own))
+        for ids, n, codes, owner in chosen_sets(batches, width, levels, passed):
+            full = np.maximum(64, 1 << np.frexp(n - 1)[1].astype(np.int64))
+            for bits in (full, np.maximum(64, full // 2)):
+                ends = np.cumsum(bits // 64)
+                place = codes.astype(np.int64) & (bits[owner] - 1)
+                flipped = np.zeros(ends[-1] if len(ends) else 0, np.uint64)
+                np.bitwise_xor.at(flipped, (ends - bits // 64)[owner] + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(bits.astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(flipped.view(np.int64)))],
+                    names=["node", "bits", "flipped"])
+
+    return (docs.select("text").mapInArrow(run, "node long, bits int, flipped array<long>")
+            .repartition("node").dropDuplicates(["node", "bits"]))
+
+
+def fragments(docs: DataFrame, width: int, levels: np.ndarray, nodes: DataFrame) -> DataFrame:
+    """The sets of ``nodes``, cut into fragments: node, fragment, grams."""
+    passed = node_filter(nodes)
+
+    def run(batches):
+        for ids, _, codes, owner in chosen_sets(batches, width, levels, passed):
+            part = (codes >> FRAGMENT_SHIFT).astype(np.int32)
+            cut = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))[:len(codes)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[owner]), pa.array(n[owner]), pa.array(part),
-                 pa.ListArray.from_arrays(pa.array(cut.astype(np.int32)), pa.array(codes[chosen].view(np.int64)))],
-                names=["node", "n", "fragment", "grams"])
+                [pa.array(ids[owner[cut]]), pa.array(part[cut]),
+                 pa.ListArray.from_arrays(pa.array(np.append(cut, len(codes)).astype(np.int32)), pa.array(codes.view(np.int64)))],
+                names=["node", "fragment", "grams"])
 
-    return (docs.select("text").mapInArrow(run, "node long, n long, fragment int, grams array<long>")
+    return (docs.select("text").mapInArrow(run, "node long, fragment int, grams array<long>")
             .repartition("node").dropDuplicates(["node", "fragment"]))
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each pair (a, b) and fragment: the sizes of both sets, of both
-    fragments, and of what these share."""
-    left, right = (sets.select(F.col("node").alias(x), "fragment", F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}"))
-                   for x in "ab")
-    return pairs.join(right, "b").join(left, ["a", "fragment"]).select(
-        "a", "b", "n_a", "n_b", (F.size("grams_a") + F.size("grams_b")).alias("held"),
-        F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-
+def similar(docs: DataFrame, pairs: DataFrame, parity: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """The pairs (a, b, n_a, n_b) whose sets are similar enough.
 
-def similar(docs: DataFrame, pairs: DataFrame, quarters: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
-
-    Most candidates differ already in the first quarter by more than similar
-    sets can in all. For the others, partial overlaps are counted in every
-    fragment and summed per pair.
+    Most candidates differ in more bits than similar sets may in grams. For the
+    others, partial overlaps are counted in each fragment and summed per pair.
     """
-    likely = saved(overlaps(pairs, quarters).where(
-        f"{100 + percent} * (held - 2 * shared) <= {100 - percent} * (n_a + n_b)").select("a", "b"), "likely-pairs")
-    nodes = likely.select(F.explode(F.array("a", "b")).alias("node"))
-    return (overlaps(likely, fragments(docs, width, levels, nodes, first=False))
-            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+    def sides(df: DataFrame, value: str) -> list[DataFrame]:
+        return [df.withColumnsRenamed({"node": x, value: f"{value}_{x}"}) for x in "ab"]
+
+    left, right = sides(parity, "flipped")
+    differing = F.reduce(F.zip_with("flipped_a", "flipped_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    likely = saved(pairs.withColumn("bits", F.expr("greatest(64, shiftleft(1, length(bin(least(n_a, n_b) - 1))))"))
+                   .join(right, ["b", "bits"]).join(left, ["a", "bits"])
+                   .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+                   .select("a", "b", "n_a", "n_b"), "likely-pairs")
+    left, right = sides(fragments(docs, width, levels, likely.select(F.explode(F.array("a", "b")).alias("node"))), "grams")
+    return (likely.join(right, "b").join(left, ["a", "fragment"])
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
             .where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b"))
 
 
@@ -197,15 +217,14 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
                            F.dense_rank().over(order).alias("place"))
                    .where("place > 1"), "gram-blocks")
     nodes = blocks.select(F.explode(F.array("node", "hub")).alias("node"))
-    quarters = saved(fragments(docs, width, levels, nodes, first=True), "gram-quarters")
+    parity = saved(parity_bits(docs, width, levels, nodes), "parity-bits")
 
     def links_of(pairs: DataFrame) -> DataFrame:
-        return saved(similar(docs, pairs, quarters, width, percent, levels), "links")
-
-    def alike(a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+        return saved(similar(docs, pairs, parity, width, percent, levels), "links")
 
-    links = links_of(blocks.where(alike("n", "hub_n")).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    # Sets of too different sizes can't be similar.
+    alike = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    links = links_of(blocks.selectExpr("hub a", "node b", "hub_n n_a", "n n_b").where(alike).distinct())
     labels = saved(components(links), "labels")
     low, high = 2, 16
     while True:
@@ -217,10 +236,10 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
         rest = saved(rest.join(mixed.select("gram"), "gram", "left_semi"), "unjoined")
         if rest.isEmpty():
             break
-        hubs = rest.where(f"place < {high}").select("gram", F.col("node").alias("a"), F.col("n").alias("hub_n"),
-                                                    F.col("place").alias("at"), F.col("part").alias("part_a"))
-        more = links_of(rest.join(hubs, "gram").where(f"place > at and part != part_a and {alike('n', 'hub_n')}")
-                        .select("a", F.col("node").alias("b")).distinct())
+        hubs = rest.where(f"place < {high}").selectExpr("gram", "node a", "n n_a", "place place_a", "part part_a")
+        others = rest.selectExpr("gram", "node b", "n n_b", "place", "part")
+        more = links_of(hubs.join(others, "gram").where(f"place > place_a and part != part_a and {alike}")
+                        .select("a", "b", "n_a", "n_b").distinct())
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = saved(components(links), "labels")
