@@ -211,10 +211,16 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     """
     levels = frequency_levels(docs, width)
     texts = saved(describe_sets(docs, width, levels), "gram-sets")
-    order = Window.partitionBy("gram").orderBy("node")
-    blocks = saved(first_grams(docs, width, percent, levels)
+    members = F.count("*").over(Window.partitionBy("gram"))
+    shared = saved(first_grams(docs, width, percent, levels).withColumn("members", members)
+                   .where("members > 1").drop("members").distinct(), "shared-grams")
+    # An original shares more of its grams than its changed copies do, and is
+    # similar to more of them than they are to each other: it comes first.
+    central = shared.groupBy("node").agg((-F.count("*") / F.first("n")).alias("rank"))
+    order = Window.partitionBy("gram").orderBy("rank", "node")
+    blocks = saved(shared.join(central, "node")
                    .select("gram", "node", "n", F.first("node").over(order).alias("hub"), F.first("n").over(order).alias("hub_n"),
-                           F.dense_rank().over(order).alias("place"))
+                           F.row_number().over(order).alias("place"))
                    .where("place > 1"), "gram-blocks")
     nodes = blocks.select(F.explode(F.array("node", "hub")).alias("node"))
     parity = saved(parity_bits(docs, width, levels, nodes), "parity-bits")
@@ -226,7 +232,7 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     alike = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     links = links_of(blocks.selectExpr("hub a", "node b", "hub_n n_a", "n n_b").where(alike).distinct())
     labels = saved(components(links), "labels")
-    low, high = 2, 16
+    low, high = 2, 4
     while True:
         # Members not yet compared with all of their block, where the block
         # still has parts that no chain of links joins.
@@ -243,7 +249,7 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = saved(components(links), "labels")
-        low, high = high, 8 * high
+        low, high = high, 4 * high
 
     grouped = texts.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("name")).where("group is not null")
