@@ -28,25 +28,31 @@ TIME_PATTERN = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _PACK_SEP = "\x1c"
 
 
+def calendar_date(time_text: Column) -> Column:
+    """The date of ``d/Mon/yyyy:HH:mm:ss``, whatever its clock reads; NULL for
+    an impossible date."""
+    return F.when(time_text.rlike(TIME_PATTERN), F.try_to_date(F.get(F.split(time_text, ":"), 0), "d/MMM/yyyy"))
+
+
 def wall_clock(time_text: Column) -> Column:
     """``d/Mon/yyyy:HH:mm:ss`` as TIMESTAMP_NTZ; NULL for impossible dates
-    such as 31 June.
+    such as 31 June and clock times such as 23:59:60.
 
     The calendar date is parsed on its own (a DATE has no zone) and the
     clock fields are added as numbers, so the result is the wall-clock
     time as written whatever the session's time zone.
     """
     parts = F.split(time_text, ":")
-    day = F.when(time_text.rlike(TIME_PATTERN), F.try_to_date(F.get(parts, 0), "d/MMM/yyyy"))
-    return F.try_make_timestamp_ntz(
+    day = calendar_date(time_text)
+    return F.when(F.get(parts, 3).try_cast("int") < 60, F.try_make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day),
         F.get(parts, 1).try_cast("int"), F.get(parts, 2).try_cast("int"),
-        F.get(parts, 3).try_cast("decimal(8,6)"))
+        F.get(parts, 3).try_cast("decimal(8,6)")))
 
 
 def parse_log_lines(df: DataFrame, line: str = "line", with_datetime: bool = False) -> DataFrame:
-    """Add ``valid`` plus the parsed ``host``, ``time_text``, ``path`` and
-    ``bytes`` of each line (NULL when the line does not match), and with
+    """Add ``valid`` plus the parsed ``host``, ``time_text``, ``path``,
+    ``bytes`` and ``status`` of each line (NULL when the line does not match), and with
     ``with_datetime`` the wall-clock ``datetime``.
 
     The grammar's regular expression runs once per line: a matching line
@@ -56,7 +62,7 @@ def parse_log_lines(df: DataFrame, line: str = "line", with_datetime: bool = Fal
     filters are not pushed beneath, so they never re-run the expression.
     """
     text = F.col(line)
-    packed = F.regexp_replace(text, LOG_LINE_PATTERN, _PACK_SEP.join(["$1", "$2", "$4", "$6"]))
+    packed = F.regexp_replace(text, LOG_LINE_PATTERN, _PACK_SEP.join(["$1", "$2", "$4", "$6", "$5"]))
     step = df.withColumn("_packed", packed)
     fields = F.split(F.col("_packed"), _PACK_SEP)
     nbytes = F.get(fields, 3).try_cast("int")
@@ -64,7 +70,7 @@ def parse_log_lines(df: DataFrame, line: str = "line", with_datetime: bool = Fal
     time_text = F.when(valid, F.get(fields, 1))
     parts = [valid.alias("valid"), F.when(valid, F.get(fields, 0)).alias("host"),
              time_text.alias("time_text"), F.when(valid, F.get(fields, 2)).alias("path"),
-             F.when(valid, nbytes).alias("bytes")]
+             F.when(valid, nbytes).alias("bytes"), F.when(valid, F.get(fields, 4)).alias("status")]
     if with_datetime:
         parts.append(wall_clock(time_text).alias("datetime"))
     return (step.select("*", F.inline(F.array(F.struct(*parts)))).drop("_packed"))

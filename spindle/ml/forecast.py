@@ -16,20 +16,19 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.ml.metrics import regression_metrics
+from spindle.ml.metrics import binary_auc, regression_metrics
 from spindle.ml.split import split_sides, train_validation_split
+from spindle.ml.trees import binarize, fit_gbt_classifier
 from spindle.session import output_dir
-from spindle.sources.readers import read_table
+from spindle.sources.readers import file_state, read_table
 
 BASE_FEATURES = ["latitude", "longitude", "elevation", "day_of_year"]
 WITH_YESTERDAY = BASE_FEATURES + ["yesterday_tmax"]
 
+# Every reading is carried over to the next day and meets that day's rows.
 YESTERDAY_SQL = """
-SELECT today.station, today.date, today.latitude, today.longitude, today.elevation, today.tmax,
-       dayofyear(today.date) AS day_of_year, yesterday.tmax AS yesterday_tmax
-FROM __THIS__ today
-JOIN __THIS__ yesterday
-  ON today.station = yesterday.station AND yesterday.date = date_sub(today.date, 1)
+WITH carried AS (SELECT station, date_add(date, 1) AS date, tmax AS yesterday_tmax FROM __THIS__)
+SELECT *, dayofyear(date) AS day_of_year FROM __THIS__ JOIN carried USING (station, date)
 """
 
 TODAY_SQL = """
@@ -40,14 +39,8 @@ FROM __THIS__
 
 def tmax_with_yesterday(tmax: DataFrame) -> DataFrame:
     """Each row paired with every row of the same station one day earlier."""
-    today = tmax.select("station", "date", "latitude", "longitude", "elevation", "tmax",
-                        F.date_sub("date", 1).alias("_ydate"))
-    yesterday = tmax.select(F.col("station").alias("_ystation"), F.col("date").alias("_yd"),
-                            F.col("tmax").alias("yesterday_tmax"))
-    joined = today.join(yesterday, (F.col("station") == F.col("_ystation")) &
-                        (F.col("_ydate") == F.col("_yd")))
-    return joined.select("station", "date", "latitude", "longitude", "elevation", "tmax",
-                         "yesterday_tmax")
+    return feature_stage(True).transform(tmax).select(
+        "station", "date", "latitude", "longitude", "elevation", "tmax", "yesterday_tmax")
 
 
 def feature_stage(use_yesterday: bool) -> SQLTransformer:
@@ -129,9 +122,21 @@ def tmax_split(tmax: DataFrame, seed: int = 42) -> DataFrame:
     return split_sides(tmax, seed).groupBy("side").agg(F.count(F.lit(1)).alias("n"))
 
 
+def warm_day_classifier(tmax: DataFrame, threshold: float = 20.0, seed: int = 42, max_iter: int = 100) -> float:
+    """Train boosted trees that tell whether a day gets warmer than
+    ``threshold`` from place, day of year and yesterday's value; returns the
+    area under the ROC curve on the quarter of the pairs left out."""
+    pairs = complete(feature_stage(True).transform(tmax), WITH_YESTERDAY).withColumn("tmax", F.col("tmax").cast("double"))
+    train, validation = train_validation_split(binarize(pairs, "tmax", threshold, "warm"), seed)
+    model = fit_gbt_classifier(train.persist(), WITH_YESTERDAY, "warm", max_iter=max_iter, seed=seed)
+    train.unpersist()
+    return binary_auc(model.transform(validation), "warm")
+
+
 # ------------------------------------------------------------- runners
 
-_TRAINED: dict[tuple, str] = {}
+# Saved models and their scores, by session and exact input files.
+_TRAINED: dict[tuple, tuple[str, float, float]] = {}
 
 
 def _tmax(spark, table_dir):
@@ -144,23 +149,26 @@ def trained_model_path(spark: SparkSession, table_dir: str, use_yesterday: bool
     """Train and save a forecast model; returns (path, validation metrics).
 
     Without ``model_path`` the model goes to a fresh folder and is trained
-    once per session and input, so the scoring jobs reuse it. With
+    once per session and state of the input files, so the scoring jobs reuse
+    it. With
     ``held_out_stations`` a quarter of the stations is kept out of
     training entirely.
     """
-    key = (table_dir, use_yesterday, seed, held_out_stations)
-    if model_path is None and key in _TRAINED:
-        return _TRAINED[key]
     tmax = _tmax(spark, table_dir)
+    key = (spark.sparkContext.applicationId, file_state(tmax), use_yesterday, seed, held_out_stations)
+    schema = "r2 DOUBLE, rmse DOUBLE"
+    if model_path is None and key in _TRAINED:
+        path, *scores = _TRAINED[key]
+        return path, spark.createDataFrame([tuple(scores)], schema)
     if held_out_stations:
         tmax = split_sides(tmax, seed, columns=["station"]).where("side = 'train'").drop("side")
     model, metrics = train_forecast(tmax, use_yesterday, seed)
     path = model_path or output_dir(spark, "forecast-model")
     save_model(model, path)
-    metrics = metrics.checkpoint(eager=True)
+    scores = tuple(metrics.select("r2", "rmse").first())
     if model_path is None:
-        _TRAINED[key] = (path, metrics)
-    return path, metrics
+        _TRAINED[key] = (path, *scores)
+    return path, spark.createDataFrame([scores], schema)
 
 
 def run_train_forecast(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
@@ -194,6 +202,10 @@ def run_forecast_feature_importances(spark: SparkSession, table_dir: str) -> Dat
     return feature_importances(spark, PipelineModel.load(path))
 
 
+def run_warm_day_classifier(spark: SparkSession, table_dir: str, threshold: float = 20.0) -> DataFrame:
+    return spark.createDataFrame([(warm_day_classifier(_tmax(spark, table_dir), threshold),)], "auc DOUBLE")
+
+
 def run_tmax_with_yesterday(spark: SparkSession, table_dir: str) -> DataFrame:
     return tmax_with_yesterday(_tmax(spark, table_dir))
 

@@ -60,15 +60,15 @@ def distinct_edges(lines: DataFrame) -> DataFrame:
 
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct edges without self loops, hash-partitioned by ``src`` and
-    checkpointed, so every search round joins against an already
-    partitioned table and only the frontier is shuffled."""
+    persisted, which keeps the partitioning: every search round shuffles only
+    its frontier. The caller releases them."""
     spark = edges.sparkSession
     n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     # Hash partitioning on src already clusters every (src, dst) pair, so
     # the de-duplication after it needs no second shuffle.
     prepared = (edges.where(F.col("src") != F.col("dst"))
                      .repartition(n, "src").dropDuplicates(["src", "dst"]))
-    return prepared.checkpoint(eager=True)
+    return prepared.persist()
 
 
 def breadth_first(spark: SparkSession, edges: DataFrame, source: str,
@@ -107,6 +107,7 @@ def breadth_first(spark: SparkSession, edges: DataFrame, source: str,
         frontier = known.where(F.col("distance") == i + 1)
         if frontier.isEmpty():
             break
+    prepared.unpersist()
     return known
 
 

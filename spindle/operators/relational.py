@@ -10,6 +10,8 @@ domain rather than by the row count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +19,22 @@ from spindle.session import ensure_checkpoint_dir
 
 # Largest table a job broadcasts after checking its size.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes when it is broadcast."""
+    return sum((F.coalesce(F.octet_length(c), F.lit(0)) if t in ("string", "binary") else F.lit(0) for c, t in df.dtypes),
+               F.lit(16 + 16 * len(df.columns)))
 
 
 # ---------------------------------------------------------------- joins
 
 def broadcast_when_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                         materialize: bool = True) -> tuple[DataFrame, bool]:
+                         materialize: bool = True,
+                         max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only after checking it has at most
-    ``max_rows`` rows.
+    ``max_rows`` rows and takes at most ``max_bytes``.
 
     With ``materialize`` the table is first written to the shared
     checkpoint folder, so an aggregate is computed once, not once for the
@@ -35,12 +45,25 @@ def broadcast_when_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     if materialize:
         ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    n, size = df.agg(F.count("*"), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
+    if n <= max_rows and size <= max_bytes:
         return F.broadcast(df), True
     return df, False
 
 
+def join_in_slices(big: DataFrame, small: DataFrame, key: str,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Inner join that never shuffles ``big``: ``small`` is computed once and
+    broadcast, in as many slices by ``key`` as keep each within ``max_bytes``;
+    ``big`` is scanned once per slice."""
+    ensure_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    size = small.agg(F.sum(row_bytes(small))).first()[0] or 0
+    n = max(1, -(-size // max_bytes))
+    slices = [small.where(F.pmod(F.hash(key), F.lit(n)) == i) if n > 1 else small for i in range(n)]
+    return reduce(DataFrame.unionByName, [big.join(F.broadcast(s), key) for s in slices])
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS,
                materialize: bool = True) -> DataFrame:

@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.operators.relational import broadcast_when_small, top_per_group
-from spindle.session import output_dir
-from spindle.sources.readers import read_csv, read_json, read_table
+from spindle.operators.relational import join_in_slices, top_per_group
+from spindle.session import computed_once, output_dir
+from spindle.sources.readers import read_json, read_table
 from spindle.sources.writers import write_csv, write_split
 
-AVERAGE_SCHEMA = T.StructType([T.StructField("subreddit", T.StringType()),
-                               T.StructField("avg_score", T.DoubleType())])
 ETL_SCHEMA = T.StructType([T.StructField("subreddit", T.StringType()),
                            T.StructField("score", T.LongType()),
-                           T.StructField("author", T.StringType())])
+                           T.StructField("author", T.StringType()),
+                           T.StructField("route", T.StringType())])
 
 
 def average_score(comments: DataFrame) -> DataFrame:
@@ -34,15 +33,12 @@ def average_score(comments: DataFrame) -> DataFrame:
 
 
 def run_average_score(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
-    """Mean comment score per forum, written as headerless CSV.
-
-    CSV cannot tell an empty forum name from NULL, so NULL is written as
-    the CSV null marker and a real empty name as a quoted empty string.
-    """
+    """Mean comment score per forum, also written as headerless CSV."""
     path = out or output_dir(spark, "average_score")
     comments = read_table(spark, table_dir, "comments").select("subreddit", "score")
-    write_csv(average_score(comments), path)
-    return read_csv(spark, path, AVERAGE_SCHEMA)
+    result = computed_once(average_score(comments))
+    write_csv(result, path)
+    return result
 
 
 def comment_etl(comments: DataFrame, contains: str = "e") -> DataFrame:
@@ -62,8 +58,7 @@ def run_comment_etl(spark: SparkSession, table_dir: str, out: str | None = None,
     comments = read_table(spark, table_dir, "comments").select("subreddit", "score", "author")
     kept = comments.where(F.col("subreddit").contains(contains) & F.col("score").isNotNull())
     write_split(kept, path, [("positive", F.col("score") > 0), ("negative", F.col("score") <= 0)])
-    return (read_json(spark, path, ETL_SCHEMA.add("route", T.StringType()))
-            .select("subreddit", "score", "author", "route"))
+    return read_json(spark, path, ETL_SCHEMA).select("subreddit", "score", "author", "route")
 
 
 def forum_means(comments: DataFrame) -> DataFrame:
@@ -77,18 +72,21 @@ def relative_score(comments: DataFrame, broadcast: bool = False) -> DataFrame:
     """(relative_score, author) = score / forum mean for forums with a
     positive mean, sorted descending.
 
-    With ``broadcast`` the means are materialised, size-checked and sent
-    to every task, so the comments are scanned in place and never
-    shuffled for the join; beyond the size bound it falls back to a
-    shuffled join. Without it the join is left to the optimizer.
+    With ``broadcast`` the means are computed once and sent to every task,
+    in slices of bounded size, so the comments are scanned in place and never
+    shuffled for the join. Without it the join is left to the optimizer.
     """
     scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
     means = forum_means(comments)
-    if broadcast:
-        means, _ = broadcast_when_small(means)
-    joined = scored.join(means, "subreddit")
-    return (joined.select((F.col("score") / F.col("_mean")).alias("relative_score"), "author")
-                  .orderBy(F.col("relative_score").desc()))
+    joined = join_in_slices(scored, means, "subreddit") if broadcast else scored.join(means, "subreddit")
+    return by_relative_score(joined.select((F.col("score") / F.col("_mean")).alias("relative_score"), "author"))
+
+
+def by_relative_score(rows: DataFrame) -> DataFrame:
+    """Sort descending. A number per row tells equal scores apart, so that a
+    score shared by many rows is sorted by several tasks."""
+    return (rows.withColumn("_row", F.monotonically_increasing_id())
+            .orderBy(F.desc("relative_score"), F.xxhash64("_row")).drop("_row"))
 
 
 def _run_relative(spark, table_dir, out, broadcast, name):
@@ -102,9 +100,9 @@ def _run_relative(spark, table_dir, out, broadcast, name):
     lines.write.mode("errorifexists").text(path)
     back = spark.read.text(path)
     parts = F.split("value", "\t", 2)
-    return (back.select(F.get(parts, 0).cast("double").alias("relative_score"),
-                        F.from_json(F.get(parts, 1), "author STRING").getField("author").alias("author"))
-                .orderBy(F.col("relative_score").desc()))
+    return by_relative_score(back.select(
+        F.get(parts, 0).cast("double").alias("relative_score"),
+        F.from_json(F.get(parts, 1), "author STRING").getField("author").alias("author")))
 
 
 def run_relative_score(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:

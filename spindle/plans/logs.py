@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle import schemas
-from spindle.functions.logs import parse_log_lines, valid_log_lines
+from spindle.functions.logs import calendar_date, parse_log_lines, valid_log_lines
 from spindle.operators.relational import pearson, top_per_group, upsert, with_occurrence
 from spindle.session import output_dir
 from spindle.sources.readers import read_keyed_table, read_table, spread_input
@@ -44,8 +44,8 @@ def host_request_bytes(lines: DataFrame) -> DataFrame:
 def daily_log_traffic(lines: DataFrame) -> DataFrame:
     """(day, requests, bytes) per calendar date of the request time as
     written; lines with an impossible date are left out."""
-    valid = valid_log_lines(lines).where(F.col("datetime").isNotNull())
-    return (valid.groupBy(F.to_date("datetime").alias("day"))
+    valid = parse_log_lines(lines).where("valid").withColumn("day", calendar_date(F.col("time_text")))
+    return (valid.where("day is not null").groupBy("day")
                  .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
 
 
@@ -55,6 +55,14 @@ def total_log_bytes(lines: DataFrame) -> DataFrame:
     return valid.agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
 
 
+def path_status_mix(lines: DataFrame) -> DataFrame:
+    """(path, status_class, requests) over valid lines: the class is 1xx to
+    5xx by the first digit of a three-digit status, else other."""
+    status = F.when(F.col("status").rlike(r"^[1-5][0-9]{2}\z"), F.concat(F.substring("status", 1, 1), F.lit("xx"))).otherwise("other")
+    return (parse_log_lines(lines).where("valid").groupBy("path", status.alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("requests")))
+
+
 def requests_per_path(lines: DataFrame) -> DataFrame:
     """(path, requests, bytes) per requested path, compared exactly."""
     valid = parse_log_lines(lines).where("valid")
@@ -164,6 +172,10 @@ def run_daily_log_traffic(spark: SparkSession, table_dir: str) -> DataFrame:
     return daily_log_traffic(read_access_log(spark, table_dir))
 
 
+def run_path_status_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    return path_status_mix(read_access_log(spark, table_dir))
+
+
 def run_total_log_bytes(spark: SparkSession, table_dir: str) -> DataFrame:
     return total_log_bytes(read_access_log(spark, table_dir))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from spindle.functions.text import hour_from_file_name
 from spindle.operators.relational import argmax_concat, argmax_one, top_per_group
-from spindle.session import output_dir
+from spindle.session import computed_once, output_dir
 from spindle.sources.readers import read_json, read_table
 from spindle.sources.writers import write_json, write_text
 
@@ -84,15 +84,9 @@ def run_popular_pages_joined(spark: SparkSession, table_dir: str, out: str | Non
     """Top pages per hour with tied titles joined, written as
     'hour<TAB>(views, title)' lines sorted by hour."""
     path = out or output_dir(spark, "popular_pages_joined")
-    result = popular_pages_joined(_pages(spark, table_dir)).orderBy("hour")
+    result = computed_once(popular_pages_joined(_pages(spark, table_dir)).orderBy("hour"))
     write_text(result, path, "%s\t(%d, %s)", ["hour", "views", "title"])
-    back = spark.read.text(path)
-    parsed = F.regexp_extract(F.col("value"), r"^([^\t]*)\t\((\d+), ([\s\S]*)\)$", 0)
-    return (back.select(
-        F.regexp_extract("value", r"^([^\t]*)\t", 1).alias("hour"),
-        F.regexp_extract("value", r"^[^\t]*\t\(\d+, ([\s\S]*)\)$", 1).alias("title"),
-        F.regexp_extract("value", r"^[^\t]*\t\((\d+), ", 1).cast("long").alias("views"))
-        .where(parsed != "").orderBy("hour"))
+    return result
 
 
 def run_popular_pages_greatest(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ purchases needs memory for its distinct amounts only.
 
 from __future__ import annotations
 
+import uuid
+
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,8 +257,8 @@ WAREHOUSE_TABLES = {
 
 
 def typed_for_load(df: DataFrame, schema: T.StructType, open_json: tuple[str, ...] = ()) -> DataFrame:
-    """Cast every column to its declared type with strict (ANSI) casts, so
-    the load aborts on the first record that does not fit; columns in
+    """Cast every column to its declared type; the load aborts on the first
+    record that does not fit, whatever the session's ANSI setting. Columns in
     ``open_json`` become VARIANT, failing on malformed JSON."""
     cols = []
     for field in schema.fields:
@@ -264,7 +266,9 @@ def typed_for_load(df: DataFrame, schema: T.StructType, open_json: tuple[str, ..
         if field.name in open_json:
             cols.append(F.parse_json(c).alias(field.name))
         else:
-            cols.append(c.cast(field.dataType).alias(field.name))
+            fitted = c.try_cast(field.dataType)
+            odd = F.raise_error(F.concat(F.lit(f"{field.name} does not fit its type: "), c.cast("string")))
+            cols.append(F.when(c.isNotNull() & fitted.isNull(), odd.cast(field.dataType)).otherwise(fitted).alias(field.name))
     return df.select(*cols)
 
 
@@ -308,9 +312,16 @@ def drop_tables(spark: SparkSession, names: list[str], database: str | None = No
         spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
 
 
-def run_load_warehouse_tables(spark: SparkSession, table_dir: str, database: str = "warehouse",
+def fresh_name(name: str) -> str:
+    """A catalog name that nothing has yet."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def run_load_warehouse_tables(spark: SparkSession, table_dir: str, database: str | None = None,
                               location: str | None = None) -> DataFrame:
-    """Drop, create and load the five warehouse tables; report row counts."""
+    """Drop, create and load the five warehouse tables; report row counts.
+    Without ``database`` they go to a fresh one."""
+    database = database or fresh_name("warehouse")
     create_database(spark, database, location or output_dir(spark, "warehouse"))
     counts = []
     for name, schema in WAREHOUSE_TABLES.items():
@@ -341,10 +352,12 @@ def write_partitioned_purchases(purchases: DataFrame, path: str) -> None:
               .partitionBy("pdate").csv(path))
 
 
-def create_partitioned_table(spark: SparkSession, name: str, path: str) -> None:
+def create_partitioned_table(spark: SparkSession, name: str, path: str, replace: bool = False) -> None:
     """External CSV table over ``path`` partitioned by pdate, with every
-    partition folder registered. Dropping it leaves the files."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    partition folder registered. Dropping it leaves the files. An existing
+    table of that name is an error unless the caller asks to ``replace`` it."""
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"""
         CREATE TABLE {name} (purchid STRING, custid STRING, pmid STRING, amenid STRING,
                              amount DECIMAL(7,2), pdate DATE)
@@ -358,18 +371,37 @@ def partition_summary(table: DataFrame) -> DataFrame:
 
 
 def run_load_partitioned_purchases(spark: SparkSession, table_dir: str,
-                                   table_name: str = "purchases_by_date",
-                                   out: str | None = None) -> DataFrame:
+                                   table_name: str | None = None, out: str | None = None,
+                                   replace: bool = False) -> DataFrame:
     """Store purchases as date folders, expose them as an external table
-    with all partitions registered, and report each partition."""
+    with all partitions registered, and report each partition. Without
+    ``table_name`` the table gets a fresh name."""
+    table_name = table_name or fresh_name("purchases_by_date")
     path = out or output_dir(spark, "purchases_by_date")
     write_partitioned_purchases(read_table(spark, table_dir, "purchases"), path)
-    create_partitioned_table(spark, table_name, path)
+    create_partitioned_table(spark, table_name, path, replace)
     registered = spark.sql(f"SHOW PARTITIONS {table_name}").select(
         F.regexp_extract("partition", r"pdate=(.*)", 1).cast("date").alias("pdate"))
     return registered.join(partition_summary(spark.table(table_name)), "pdate", "left")
 
 
+def run_drop_warehouse_tables(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Load the warehouse tables and the external purchases table under fresh
+    names, drop them all, and report the rows each had and those still in the
+    external table's files."""
+    database, table, path = fresh_name("warehouse"), fresh_name("purchases_by_date"), output_dir(spark, "purchases_by_date")
+    loaded = run_load_warehouse_tables(spark, table_dir, database).collect()  # five rows
+    write_partitioned_purchases(read_table(spark, table_dir, "purchases"), path)
+    create_partitioned_table(spark, table, path)
+    held = spark.table(table).count()
+    drop_tables(spark, [table])
+    drop_tables(spark, list(WAREHOUSE_TABLES), database, drop_database=True)
+    files = spark.read.schema("purchid STRING, custid STRING, pmid STRING, amenid STRING, amount DECIMAL(7,2), pdate DATE")
+    return spark.createDataFrame([(r.table_name, r.row_count, None) for r in loaded]
+                                 + [("purchases_by_date", held, files.csv(path).count())],
+                                 "table_name STRING, rows_before BIGINT, rows_in_files BIGINT")
+
+
 # ------------------------------------------------------------- runners
 
 def _t(spark, table_dir, name):

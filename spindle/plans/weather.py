@@ -13,16 +13,13 @@ from pyspark.sql import types as T
 
 from spindle import schemas
 from spindle.operators.relational import pair_measures, top_per_group
-from spindle.session import output_dir
+from spindle.session import computed_once, output_dir
 from spindle.sources.readers import read_csv, read_filtered_csv, read_json, read_table
-from spindle.sources.writers import write_csv, write_json
+from spindle.sources.writers import EXACT_CSV, write_csv, write_json
 
 TMAX_SCHEMA = T.StructType([T.StructField("station", T.StringType()),
                             T.StructField("date", T.StringType()),
                             T.StructField("tmax", T.DoubleType())])
-RANGE_SCHEMA = T.StructType([T.StructField("date", T.StringType()),
-                             T.StructField("station", T.StringType()),
-                             T.StructField("range", T.DoubleType())])
 
 
 def tmax_filter(prefix: str = "CA"):
@@ -41,7 +38,7 @@ def _raw_csv_copy(spark: SparkSession, table_dir: str, path: str, compression: s
     """Write the observations table as headerless CSV: the raw text form
     the weather jobs read."""
     obs = read_table(spark, table_dir, "observations")
-    writer = obs.write.mode("errorifexists").option("header", "false")
+    writer = obs.write.mode("errorifexists").option("header", "false").options(**EXACT_CSV)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -60,7 +57,7 @@ def run_weather_etl(spark: SparkSession, table_dir: str, out: str | None = None,
     path = out or output_dir(spark, "weather_etl")
     raw = output_dir(spark, "weather-csv")
     _raw_csv_copy(spark, table_dir, raw, None)
-    obs = read_csv(spark, raw, schemas.OBSERVATIONS)
+    obs = read_csv(spark, raw, schemas.OBSERVATIONS, **EXACT_CSV)
     write_json(weather_etl(obs, prefix), path, compression="gzip",
                mode="overwrite" if replace_output else "errorifexists")
     return read_json(spark, path, TMAX_SCHEMA)
@@ -75,11 +72,12 @@ def run_weather_etl_remote(spark: SparkSession, table_dir: str, out: str | None
     plan. Without ``uri`` the gzip CSV is first produced from the table in
     a fresh folder."""
     path = out or output_dir(spark, "weather_etl_remote")
+    options = {} if uri else EXACT_CSV
     if uri is None:
         uri = output_dir(spark, "weather-csv-gz")
         _raw_csv_copy(spark, table_dir, uri, "gzip")
     scanned = read_filtered_csv(spark, uri, schemas.OBSERVATIONS, tmax_filter(prefix),
-                                ["station", "date", "value"])
+                                ["station", "date", "value"], **options)
     result = scanned.select("station", "date", (F.col("value") / 10.0).alias("tmax"))
     write_json(result, path, compression="gzip",
                mode="overwrite" if replace_output else "errorifexists")
@@ -99,13 +97,16 @@ def temperature_range(observations: DataFrame) -> DataFrame:
     """(date, station, range): per date, the stations whose unflagged
     TMAX - TMIN (in degrees, rounded half away from zero to 2 places)
     equals the date's widest range; sorted by date and station."""
-    unflagged = observations.where(F.col("qflag").isNull()).select("station", "date", "observation", "value")
-    pairs = pair_measures(unflagged, ["station", "date"], "observation", "TMAX", "TMIN",
-                          "value", "tmax", "tmin")
-    ranged = pairs.select("date", "station",
-                          F.round(F.col("tmax") / 10.0 - F.col("tmin") / 10.0, 2).alias("range"))
-    # Distinct first: equal pairs of one station-day collapse before ranking.
-    return top_per_group(ranged.distinct(), ["date"], "range").orderBy("date", "station")
+    # Of repeated readings the highest maximum and the lowest minimum give
+    # the station-day's widest range, the only one that can lead its date.
+    def reading(element: str):
+        return F.when(F.col("observation") == element, F.col("value"))
+
+    days = (observations.where(F.col("qflag").isNull() & F.col("observation").isin("TMAX", "TMIN"))
+            .groupBy("date", "station").agg(F.max(reading("TMAX")).alias("tmax"), F.min(reading("TMIN")).alias("tmin")))
+    ranged = days.where("tmax is not null and tmin is not null").select(
+        "date", "station", F.round(F.col("tmax") / 10.0 - F.col("tmin") / 10.0, 2).alias("range"))
+    return top_per_group(ranged, ["date"], "range").orderBy("date", "station")
 
 
 def run_temperature_range(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
@@ -113,8 +114,9 @@ def run_temperature_range(spark: SparkSession, table_dir: str, out: str | None =
     date and station."""
     path = out or output_dir(spark, "temperature_range")
     obs = read_table(spark, table_dir, "observations")
-    write_csv(temperature_range(obs), path)
-    return read_csv(spark, path, RANGE_SCHEMA).orderBy("date", "station")
+    result = computed_once(temperature_range(obs))
+    write_csv(result, path)
+    return result
 
 
 def run_station_day_extremes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -122,6 +124,27 @@ def run_station_day_extremes(spark: SparkSession, table_dir: str) -> DataFrame:
     return station_day_extremes(obs)
 
 
+def station_tmax_anomalies(observations: DataFrame, degrees: float = 10.0) -> DataFrame:
+    """(station, date, tmax, month_mean, departure): station-days whose
+    maximum lies more than ``degrees`` from the mean of the station's maxima
+    in that month. Flagged and missing (-9999) readings are left out; of
+    repeated ones the highest counts."""
+    days = (observations.where(F.col("qflag").isNull() & (F.col("observation") == "TMAX") & (F.col("value") != -9999))
+            .groupBy("station", "date").agg(F.max("value").alias("tenths"))
+            .withColumn("month", F.substring("date", 1, 6)))
+    months = days.groupBy("station", "month").agg(F.sum("tenths").alias("total"), F.count("*").alias("n"))
+    # Compared in whole tenths times days, so that no rounding decides.
+    apart = F.abs(F.col("tenths") * F.col("n") - F.col("total"))
+    mean = F.col("total") / F.col("n") / 10
+    return (days.join(months, ["station", "month"]).where(apart > degrees * 10 * F.col("n"))
+            .select("station", "date", (F.col("tenths") / 10).alias("tmax"), mean.alias("month_mean"),
+                    (F.col("tenths") / 10 - mean).alias("departure")))
+
+
+def run_station_tmax_anomalies(spark: SparkSession, table_dir: str, degrees: float = 10.0) -> DataFrame:
+    return station_tmax_anomalies(read_table(spark, table_dir, "observations"), degrees)
+
+
 def monthly_station_tmax(observations: DataFrame) -> DataFrame:
     """(station, month, days, mean_tmax, min_tmax, max_tmax): unflagged
     daily maxima per station and calendar month ('yyyyMM'), in degrees;

@@ -32,11 +32,19 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
+def file_state(table: DataFrame) -> tuple:
+    """Tells whether the files behind a table changed: their number and a
+    hash of their paths, sizes and times of change."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             mode: str = "PERMISSIVE", sep: str = ",") -> DataFrame:
-    """Typed, headerless CSV scan; an empty field reads as NULL."""
+             mode: str = "PERMISSIVE", sep: str = ",", **options) -> DataFrame:
+    """Typed, headerless CSV scan; an empty field reads as NULL unless
+    ``options`` name another text for it."""
     return (spark.read.schema(schema).option("header", "false")
-            .option("mode", mode).option("sep", sep).csv(path))
+            .option("mode", mode).option("sep", sep).options(**options).csv(path))
 
 
 def read_pagecounts(spark: SparkSession, path: str,
@@ -53,7 +61,7 @@ def read_pagecounts(spark: SparkSession, path: str,
 
 
 def read_filtered_csv(spark: SparkSession, uri: str, schema: T.StructType,
-                      where, columns: list[str]) -> DataFrame:
+                      where, columns: list[str], **options) -> DataFrame:
     """Gzip or plain CSV from any Hadoop file-system URI (``s3a://``,
     ``abfss://``, ``gs://``, ``hdfs://``, ``file:``), with the row filter
     and column choice declared on the scan.
@@ -62,7 +70,7 @@ def read_filtered_csv(spark: SparkSession, uri: str, schema: T.StructType,
     pushes them into the CSV reader (``PushedFilters``/``ReadSchema``) and
     rows that fail never leave the scan.
     """
-    return read_csv(spark, uri, schema).where(where).select(*columns)
+    return read_csv(spark, uri, schema, **options).where(where).select(*columns)
 
 
 def read_keyed_table(spark: SparkSession, fmt: str, **options) -> DataFrame:

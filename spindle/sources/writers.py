@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: CSV options that keep every text as it is: NULL has a mark of its own (a
+#: control character), an empty text is quoted, and outer spaces stay.
+EXACT_CSV = {"nullValue": "\x1c", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_text(df: DataFrame, path: str, template: str, columns: list[str],
                mode: str = "errorifexists", compression: str | None = None) -> None:
     """Formatted text lines such as ``'%s\\t%d'`` or ``'%s\\t(%d, %s)'``."""
@@ -31,8 +36,9 @@ def write_json(df: DataFrame, path: str, compression: str | None = None,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless CSV."""
-    df.write.mode(mode).option("header", "false").csv(path)
+    """Headerless CSV; outer spaces of a text stay."""
+    (df.write.mode(mode).option("header", "false").option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_split(df: DataFrame, path: str, routes: list[tuple[str, Column]],

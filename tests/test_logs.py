@@ -85,10 +85,10 @@ def test_upsert_twice_equals_once(spark, sf_dir):
 
 def test_upsert_last_write_wins(spark):
     from spindle.operators.relational import upsert
-    base = spark.createDataFrame([(1, "initial"), (2, "secondary"), (3, "tertiary")], "k INT, v STRING")
-    upd = spark.createDataFrame([(2, "double"), (4, "new")], "k INT, v STRING")
+    base = spark.createDataFrame([(10, "kept"), (20, "replaced"), (30, "kept too")], "k INT, v STRING")
+    upd = spark.createDataFrame([(20, "later"), (5, "added")], "k INT, v STRING")
     got = sorted(tuple(r) for r in upsert(base, upd, ["k"]).collect())
-    assert got == [(1, "initial"), (2, "double"), (3, "tertiary"), (4, "new")]
+    assert got == [(5, "added"), (10, "kept"), (20, "later"), (30, "kept too")]
 
 
 def test_keyed_table_is_written_and_read_back(spark, sf_dir):
