@@ -7,7 +7,7 @@ documents is counted in each fragment separately and summed per pair.
 Which pairs to count follows from the order. Two sets that are similar enough
 share an n-gram among the first few of each, so documents meet in the block of
 each of their first n-grams. A block of many documents is not turned into all
-of its pairs: one member is compared with the others, and after that only
+of its pairs: each member is compared with one other, and after that only
 members that no chain of links joins yet, with more and more compared in each
 round until no two parts of any block are left uncompared. So a large group of
 near copies costs about as many comparisons as it has members, and no link
@@ -219,20 +219,20 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     central = shared.groupBy("node").agg((-F.count("*") / F.first("n")).alias("rank"))
     order = Window.partitionBy("gram").orderBy("rank", "node")
     blocks = saved(shared.join(central, "node")
-                   .select("gram", "node", "n", F.first("node").over(order).alias("hub"), F.first("n").over(order).alias("hub_n"),
-                           F.row_number().over(order).alias("place"))
-                   .where("place > 1"), "gram-blocks")
-    nodes = blocks.select(F.explode(F.array("node", "hub")).alias("node"))
-    parity = saved(parity_bits(docs, width, levels, nodes), "parity-bits")
+                   .select("gram", "node", "n", F.first(F.struct("rank", "node", "n")).over(order).alias("hub"),
+                           F.row_number().over(order).alias("place")), "gram-blocks")
+    parity = saved(parity_bits(docs, width, levels, blocks.select("node")), "parity-bits")
 
     def links_of(pairs: DataFrame) -> DataFrame:
         return saved(similar(docs, pairs, parity, width, percent, levels), "links")
 
     # Sets of too different sizes can't be similar.
     alike = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    links = links_of(blocks.selectExpr("hub a", "node b", "hub_n n_a", "n n_b").where(alike).distinct())
+    # First each set meets one other, the most central that leads a block of its.
+    first = blocks.where("hub.node != node").groupBy("node", "n").agg(F.min("hub").alias("hub"))
+    links = links_of(first.selectExpr("hub.node a", "node b", "hub.n n_a", "n n_b").where(alike))
     labels = saved(components(links), "labels")
-    low, high = 2, 4
+    low, high = 1, 2
     while True:
         # Members not yet compared with all of their block, where the block
         # still has parts that no chain of links joins.
