@@ -191,6 +191,8 @@ def similar(docs: DataFrame, pairs: DataFrame, parity: DataFrame, width: int, pe
                    .join(right, ["b", "bits"]).join(left, ["a", "bits"])
                    .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b", "n_a", "n_b"), "likely-pairs")
+    if likely.isEmpty():
+        return likely.select("a", "b")
     left, right = sides(fragments(docs, width, levels, likely.select(F.explode(F.array("a", "b")).alias("node"))), "grams")
     return (likely.join(right, "b").join(left, ["a", "fragment"])
             .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
@@ -247,8 +249,7 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
         more = links_of(hubs.join(others, "gram").where(f"place > place_a and part != part_a and {alike}")
                         .select("a", "b", "n_a", "n_b").distinct())
         if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = saved(components(links), "labels")
+            labels = saved(components(labels.toDF("a", "b").unionByName(more)), "labels")
         low, high = high, 4 * high
 
     grouped = texts.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
