@@ -34,13 +34,13 @@ LOCAL_PROVINCE = "BC"
 
 # ------------------------------------------------------------ customers
 
-def local_customers(customers: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """(custid, in_vancouver): 1 when the first three characters of the
-    postal code, as stored, are a listed prefix."""
-    flagged = membership_flag(customers.select("custid", "postalcode"),
+def local_customers(customers: DataFrame, prefixes: DataFrame, *others: str) -> DataFrame:
+    """(custid, ``others``, in_vancouver): 1 when the first three characters
+    of the postal code, as stored, are a listed prefix."""
+    flagged = membership_flag(customers.select("custid", "postalcode", *others),
                               F.substring("postalcode", 1, PREFIX_LENGTH),
                               prefixes, "pcprefix", "in_vancouver")
-    return flagged.select("custid", F.col("in_vancouver").cast("int").alias("in_vancouver"))
+    return flagged.select("custid", *others, F.col("in_vancouver").cast("int").alias("in_vancouver"))
 
 
 def run_local_customers(spark: SparkSession, table_dir: str,
@@ -69,9 +69,7 @@ def spend_by_payment_type(purchases: DataFrame, customers: DataFrame,
 
 def origin_groups(purchases: DataFrame, customers: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Purchases with (from_bc_non_van, from_van) customer origin flags."""
-    locals_ = local_customers(customers, prefixes)
-    cust = customers.select("custid", "province").join(locals_, "custid")
-    joined = purchases.select("custid", "amount").join(cust, "custid")
+    joined = purchases.select("custid", "amount").join(local_customers(customers, prefixes, "province"), "custid")
     return joined.select(
         (F.coalesce(F.col("province") == LOCAL_PROVINCE, F.lit(False))
          & (F.col("in_vancouver") == 0)).alias("from_bc_non_van"),
