@@ -97,7 +97,8 @@ def first_seen(ids: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def first_grams(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Each set's first grams, enough that two similar sets share one."""
+    """Each set's first grams, enough that two similar sets share one, with
+    the number of grams ``before`` each."""
     def run(batches):
         seen: set[int] = set()
         for _, _, codes, offsets in grams(batches, width, levels):
@@ -106,9 +107,10 @@ def first_grams(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -
             place = np.arange(len(codes)) - np.repeat(offsets[:-1], n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(codes[place < np.repeat(count, n)].view(np.int64)), pa.array(np.repeat(ids, count)),
-                 pa.array(np.repeat(n, count).astype(np.int32))], names=["gram", "node", "n"])
+                 pa.array(np.repeat(n, count).astype(np.int32)), pa.array(place[place < np.repeat(count, n)].astype(np.int32))],
+                names=["gram", "node", "n", "before"])
 
-    return docs.select("text").mapInArrow(run, "gram long, node long, n int")
+    return docs.select("text").mapInArrow(run, "gram long, node long, n int, before int")
 
 
 def node_filter(nodes: DataFrame) -> np.ndarray:
@@ -219,10 +221,12 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     # An original shares more of its grams than its changed copies do, and is
     # similar to more of them than they are to each other: it comes first.
     central = shared.groupBy("node").agg((-F.count("*") / F.first("n")).alias("rank"))
-    order = Window.partitionBy("gram").orderBy("rank", "node")
-    blocks = saved(shared.join(central, "node")
-                   .select("gram", "node", "n", F.first(F.struct("rank", "node", "n")).over(order).alias("hub"),
-                           F.row_number().over(order).alias("place")), "gram-blocks")
+    ranked = shared.join(central, "node")
+    heads = ranked.groupBy("gram").agg(F.min(F.struct("rank", "node", "n")).alias("hub"), F.count("*").alias("members"))
+    # Ids are spread evenly, so an id tells a member's place in its block
+    # about as well as sorting the block would.
+    place = (F.col("node") / 2.0 ** 64 + 0.5) * F.col("members")
+    blocks = saved(shared.join(heads, "gram").select("gram", "node", "n", "before", "hub", place.alias("place")), "gram-blocks")
     parity = saved(parity_bits(docs, width, levels, blocks.select("node")), "parity-bits")
 
     def links_of(pairs: DataFrame) -> DataFrame:
@@ -234,23 +238,25 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     first = blocks.where("hub.node != node").groupBy("node", "n").agg(F.min("hub").alias("hub"))
     links = links_of(first.selectExpr("hub.node a", "node b", "hub.n n_a", "n n_b").where(alike))
     labels = saved(components(links), "labels")
-    low, high = 1, 2
+    # Nor can sets with too few grams left from the first one that they share.
+    enough = f"{percent} * (n_a + n_b) <= {100 + percent} * least(n_a - before_a, n_b - before_b)"
+    low, high = 0, 16
     while True:
         # Members not yet compared with all of their block, where the block
         # still has parts that no chain of links joins.
         rest = (blocks.where(f"place >= {low}").join(labels, "node", "left")
-                .select("gram", "node", "n", "place", F.coalesce("component", "node").alias("part")).distinct())
+                .select("gram", "node", "n", "before", "place", F.coalesce("component", "node").alias("part")))
         mixed = rest.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
         rest = saved(rest.join(mixed.select("gram"), "gram", "left_semi"), "unjoined")
         if rest.isEmpty():
             break
-        hubs = rest.where(f"place < {high}").selectExpr("gram", "node a", "n n_a", "place place_a", "part part_a")
-        others = rest.selectExpr("gram", "node b", "n n_b", "place", "part")
-        more = links_of(hubs.join(others, "gram").where(f"place > place_a and part != part_a and {alike}")
+        hubs = rest.where(f"place < {high}").selectExpr("gram", "node a", "n n_a", "before before_a", "part part_a")
+        others = rest.selectExpr("gram", "node b", "n n_b", "before before_b", "part part_b")
+        more = links_of(hubs.join(others, "gram").where(f"b > a and part_a != part_b and {alike} and {enough}")
                         .select("a", "b", "n_a", "n_b").distinct())
         if not more.isEmpty():
             labels = saved(components(labels.toDF("a", "b").unionByName(more)), "labels")
-        low, high = high, 4 * high
+        low, high = high, 16 * high
 
     grouped = texts.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("name")).where("group is not null")
