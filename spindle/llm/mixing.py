@@ -3,9 +3,12 @@
 No document belongs to one domain for sure: a classifier fitted on a table of
 labels gives each the probabilities of all. Each document gets a rate, how
 often it is used, such that the expected tokens of every domain match their
-targets. The rates are a nonnegative least-squares solution, found by
-projected gradient steps that start from using each document once. A step
-needs only the domains' totals, one row from the whole corpus.
+targets. The clean text is used whole and sets the size of the mix; a domain
+that holds less than its target is used whole too, so that scarce toxic or poor
+text costs no clean document and is not repeated to fill its share. The rates
+are a nonnegative least-squares solution, found by projected gradient steps
+that start from using each document once. A step needs only the domains'
+totals, one row from the whole corpus.
 """
 
 from __future__ import annotations
@@ -78,7 +81,8 @@ def rate(steps: list[np.ndarray]) -> Column:
 
 def fit_rates(docs: DataFrame, weights: list[float], rounds: int = 20, tolerance: float = 1e-3) -> list[np.ndarray]:
     """Gradient steps to rates whose expected tokens per domain match
-    ``weights``, in the largest mix that uses no domain more than once.
+    ``weights``, in a mix that uses all of the first domain that has both a
+    weight and tokens. A domain with fewer tokens than its share keeps them.
 
     ``docs`` has ``_tokens`` and ``_p``. The gradient is scaled by the domains'
     second moments, which makes the first step exact but for the bound at 0
@@ -89,8 +93,8 @@ def fit_rates(docs: DataFrame, weights: list[float], rounds: int = 20, tolerance
     sums = docs.agg(*[F.sum(F.col("_tokens") * x) for x in p], *[F.sum(F.col("_tokens") * x * y) for x in p for y in p]).first()
     sums = np.array([x or 0.0 for x in sums])
     held, inverse = sums[:n], np.linalg.pinv(sums[n:].reshape(n, n), rcond=1e-9)
-    present = target > 0
-    wanted = target * min(held[present] / target[present], default=0.0)
+    present = np.flatnonzero((target > 0) & (held > 0))
+    wanted = np.minimum(held, target * held[present[0]] / target[present[0]]) if len(present) else np.zeros(n)
     steps: list[np.ndarray] = []
     while len(steps) < rounds and np.abs(held - wanted).max() > tolerance * max(wanted.sum(), 1):
         steps.append(inverse @ (held - wanted))
@@ -106,10 +110,11 @@ def copies(seed: int = 0) -> Column:
 
 
 def fit_mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> tuple[PipelineModel | None, DataFrame, list[np.ndarray]]:
-    """The classifier, its saved result per document, and the steps."""
+    """The classifier, its saved result per document, and the steps. Without
+    labelled documents no domain is known, and each document is used once."""
     model = fit_domains(docs, domain_labels(labels))
     known = saved(with_domains(docs.select("doc_id", "text"), model, len(DOMAINS)).drop("text"), "domains")
-    return model, known, fit_rates(known, [weights[d] for d in DOMAINS])
+    return model, known, [] if model is None else fit_rates(known, [weights[d] for d in DOMAINS])
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

@@ -41,6 +41,15 @@ def test_mix_repeats_and_drops_whole_rows(spark, texts):
     assert np.mean([i % 4 < 2 for i in ids]) > 0.9 and sum(i % 4 < 2 for i in set(ids)) > 180
 
 
+def test_clean_text_stays_when_other_text_is_scarce(spark, texts):
+    docs, labels = labelled_corpus(spark, texts)
+    clean = docs.where("doc_id % 4 < 2")
+    for left in (docs.where("doc_id % 4 < 2 or doc_id in (2, 3)"), clean):
+        ids = {r.doc_id for r in mix(left, labels).select("doc_id").collect()}
+        assert sum(i % 4 < 2 for i in ids) >= 198
+    assert mix(docs, labels.limit(0)).count() == docs.count()
+
+
 def test_mix_without_labels_words_or_rows(spark, texts):
     _, labels = labelled_corpus(spark, texts)
     odd = texts([(1, None), (1, None), (2, ""), (None, "some words")])
