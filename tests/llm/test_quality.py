@@ -90,6 +90,22 @@ def test_resampling_takes_documents_like_the_good_ones(texts, labels):
     assert np.mean([ids[i] > 0 for i in range(0, 600, 2)]) < 0.03
 
 
+def test_toxic_words_in_normal_prose_are_rejected(spark, texts):
+    # Made up for the test: every third text has three invented insults.
+    pick = random.Random(8)
+    rows = []
+    for i, text in corpus(3000):
+        if i % 2:
+            found = text.split()
+            for _ in range(3 if i % 3 == 0 else 0):
+                found.insert(pick.randrange(len(found)), pick.choice(["zounderhead", "zumbler", "zitwit"]))
+            rows.append((i, " ".join(found)))
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i, _ in rows if i < 2000], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in resample(texts(rows), labels).select("doc_id").collect()}
+    assert np.mean([i in kept for i, _ in rows if i >= 2000 and i % 3 == 0]) < 0.05
+    assert np.mean([i in kept for i, _ in rows if i % 3]) > 0.97
+
+
 def test_sample_size_is_exact(spark, texts, labels):
     model, weighed = fit_importance(texts(corpus()), labels)
     values = sorted((r[0] for r in weighed.select("_key").collect()), reverse=True)
