@@ -1,4 +1,4 @@
-"""Licence notices inside documents.
+"""Licence texts, standard headers and short notices inside documents.
 
 Documents are cut into overlapping windows, and MinHash bands of a window's
 word n-grams look up the notices it may hold. A window that holds a notice
@@ -9,13 +9,14 @@ own n-grams are then looked for in the window, which decides.
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.llm.text_arrays import LOWER_CODES, chunks, mix, shingles, span_hashes, words
+from spindle.llm.text_arrays import IS_SPACE, LOWER_CODES, chunks, mix, runs, shingles, span_hashes, words
 from spindle.sources.readers import read_table
 
 WORDS = 5
@@ -26,6 +27,10 @@ PERCENT = 80
 #: all 24 bands miss with a chance of 0.64 ** 24 = 0.00002.
 BANDS = 24
 
+#: White space and ASCII punctuation, which includes the marks of comments.
+IS_BETWEEN = IS_SPACE.copy()
+IS_BETWEEN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
 #: Notices by which documents name their licence.
 NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
@@ -35,22 +40,30 @@ NOTICES = {
 }
 
 
+def known_licences() -> list[tuple[str, str]]:
+    """Name and text of the short notices, and of the licence texts and headers
+    in ``licence_texts``, whose file names are NAME.txt or NAME_header.txt."""
+    stored = sorted((f.name, f.read_text("utf-8")) for f in (files("spindle.llm") / "licence_texts").iterdir())
+    return [*NOTICES.items(), *((name.removesuffix(".txt").removesuffix("_header"), text) for name, text in stored)]
+
+
 class Notice(NamedTuple):
     name: str
     grams: np.ndarray
+    least: list[np.uint64]
 
 
 def word_grams(texts: pa.Array, width: int):
-    """For each chunk: the chunk, its words, and its n-grams with offsets."""
+    """For each chunk: the chunk, its words without punctuation, and their
+    n-grams with offsets."""
     for chunk in chunks(texts):
-        found = words(chunk)
+        found = runs(chunk, ~IS_BETWEEN[chunk.data])
         hashes = span_hashes(chunk.data, found.starts, found.ends, LOWER_CODES)
         yield chunk, found, *shingles(hashes, found.offsets, width)
 
 
-def band_values(grams: np.ndarray, cuts: np.ndarray, band: int) -> np.ndarray:
-    """The least hash of one band in each stretch from a cut to the next."""
-    return np.minimum.reduceat(mix(grams ^ np.uint64((band + 1) * 0x9E3779B97F4A7C15 % (1 << 64))), cuts)
+def band_hashes(grams: np.ndarray, band: int) -> np.ndarray:
+    return mix(grams ^ np.uint64((band + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
 
 
 def scan_chunk(grams: np.ndarray, offsets: np.ndarray, notices: list[Notice], percent: int):
@@ -60,21 +73,23 @@ def scan_chunk(grams: np.ndarray, offsets: np.ndarray, notices: list[Notice], pe
     for i, notice in enumerate(notices):
         by_size.setdefault(len(notice.grams), []).append(i)
     n = np.diff(offsets)
+    if not len(grams):
+        return
+    windows = []
     for size, own in by_size.items():
         # Blocks of `size` n-grams; a window is a block and the next one.
         blocks = -(-n // size)
         text = np.repeat(np.arange(len(n)), blocks)
         place = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        cuts = offsets[text] + place * size
-        if not len(cuts):
-            continue
-        joined = np.append(text[1:] == text[:-1], False)
-        candidates = np.zeros((len(own), len(cuts)), bool)
-        for band in range(BANDS):
-            least = band_values(grams, cuts, band)
-            least[:-1] = np.where(joined[:-1], np.minimum(least[:-1], least[1:]), least[:-1])
+        windows.append((size, own, text, offsets[text] + place * size, text[1:] == text[:-1], np.zeros((len(own), len(text)), bool)))
+    for band in range(BANDS):
+        hashes = band_hashes(grams, band)
+        for _, own, _, cuts, joined, candidates in windows:
+            least = np.minimum.reduceat(hashes, cuts)
+            least[:-1] = np.where(joined, np.minimum(least[:-1], least[1:]), least[:-1])
             for row, i in enumerate(own):
-                candidates[row] |= least == band_values(notices[i].grams, np.array([0]), band)
+                candidates[row] |= least == notices[i].least[band]
+    for size, own, text, cuts, _, candidates in windows:
         for row, i in enumerate(own):
             for w in np.flatnonzero(candidates[row]).tolist():
                 start, stop = int(cuts[w]), int(min(cuts[w] + 2 * size, offsets[text[w] + 1]))
@@ -85,31 +100,35 @@ def scan_chunk(grams: np.ndarray, offsets: np.ndarray, notices: list[Notice], pe
 
 
 def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per notice and place in a document: ``doc_id``, ``licence``,
+    """One row per licence and place in a document: ``doc_id``, ``licence``,
     ``first_word`` (from 0) and ``containment``, the share of the notice's
     word n-grams found there, ``percent`` or more.
 
-    Words are compared without the case of A-Z. A null or short text has no
+    Words are compared without punctuation and the case of A-Z. ``first_word``
+    counts words between white space. A null or short text has no
     n-grams and matches nothing, and so does a notice of fewer than ``width``
     words. Notices are sent to every task, so their table is a short list.
     """
-    notices = NOTICES if notices is None else notices
-    templates = [Notice(name, np.unique(grams)) for name, text in notices.items()
+    known = known_licences() if notices is None else notices.items()
+    templates = [Notice(name, np.unique(grams), [band_hashes(grams, band).min() for band in range(BANDS)]) for name, text in known
                  for _, _, grams, _ in word_grams(pa.array([text]), width) if len(grams)]
 
     def run(batches):
         for batch in batches:
-            for chunk, _, grams, offsets in word_grams(batch.column("text"), width):
-                found: dict[tuple[int, int, int], int] = {}
+            for chunk, parts, grams, offsets in word_grams(batch.column("text"), width):
+                spaced = words(chunk)
+                found: dict[tuple[int, int, str], float] = {}
                 for text, first, i, held in scan_chunk(grams, offsets, templates, percent):
-                    key = (text, first - int(offsets[text]), i)
-                    found[key] = max(held, found.get(key, 0))
+                    start = parts.starts[parts.offsets[text] + first - offsets[text]]
+                    word = int(np.searchsorted(spaced.starts, start, "right")) - 1 - int(spaced.offsets[text])
+                    key = (text, word, templates[i].name)
+                    found[key] = max(held / len(templates[i].grams), found.get(key, 0.0))
                 keys = sorted(found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([chunk.row + t for t, _, _ in keys], pa.int64())),
-                     pa.array([templates[i].name for _, _, i in keys], pa.string()),
+                     pa.array([name for _, _, name in keys], pa.string()),
                      pa.array([w for _, w, _ in keys], pa.int64()),
-                     pa.array([found[k] / len(templates[k[2]].grams) for k in keys], pa.float64())],
+                     pa.array([found[k] for k in keys], pa.float64())],
                     names=["doc_id", "licence", "first_word", "containment"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from spindle.llm.licences import NOTICES, scan_licences
+from spindle.llm.licences import NOTICES, known_licences, scan_licences
 from spindle.llm.mixing import DOMAINS, fit_mix, mix, rate
 from spindle.llm.preferences import format_preferences
 
@@ -81,6 +81,14 @@ def test_notice_with_a_changed_end_is_still_found(texts):
     assert {r.doc_id for r in got} == {1} and 0.9 < max(r.containment for r in got) < 1
 
 
+def test_licence_texts_and_headers_are_found_in_comments(texts):
+    known = known_licences()
+    rows = [(i, "int x;\n" + "\n".join(f" * {line}" for line in text.split("\n"))) for i, (_, text) in enumerate(known)]
+    rows.append((len(known), "Released under the MIT License, see below"))
+    found = {(r.doc_id, r.licence) for r in scan_licences(texts(rows)).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(known)} | {(len(known), "MIT")}
+
+
 # The chat turns below are made up for the test.
 def test_common_turns_are_the_prompt(spark):
     chat = [("user", "hi"), ("assistant", "hello"), ("user", "more?")]
