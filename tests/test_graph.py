@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from support import assert_same
 from spindle.plans import graph
 
 CASE = ["1: 2 30", "2: 1 4", "30: 4", "4:", "5: 1"]

@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from support import assert_same
 from spindle.functions.logs import parse_log_lines
 from spindle.operators.relational import pearson
 from spindle.plans import logs

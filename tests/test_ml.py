@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from support import assert_same
 from spindle.functions.colour import rgb_from_lab
 from spindle.ml import colours, forecast
 from spindle.ml.split import split_sides

@@ -1,6 +1,6 @@
 import os
 
-from conftest import assert_same
+from support import assert_same
 from spindle.plans import pageviews, weather
 
 HOUR = "pagecounts-20160801-120000"

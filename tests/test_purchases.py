@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from support import assert_same
 from spindle.operators.relational import exact_median, steps_to_threshold
 from spindle.plans import purchases as P
 
@@ -167,7 +167,7 @@ def test_purchase_jobs_match_sql(spark, sf_dir, duck):
 
 def test_purchase_jobs_on_odd_tables(spark, data_root):
     import duckdb
-    from conftest import TABLES
+    from support import TABLES
     odd = os.path.join(data_root, "odd")
     con = duckdb.connect()
     for t in TABLES:

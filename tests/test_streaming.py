@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from support import assert_same
 from spindle import schemas
 from spindle.streaming import points
 

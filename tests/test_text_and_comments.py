@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from support import assert_same
 from spindle.plans import comments, text
 
 
