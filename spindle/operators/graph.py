@@ -1,20 +1,25 @@
-"""Directed-graph operators: adjacency parsing and breadth-first search.
+"""Directed-graph operators: adjacency parsing, breadth-first search, page
+ranks, and the ends of link chains.
 
 The search is a frontier loop. Each round joins the current frontier to
 the edge table, keeps the smallest parent per newly reached node (a
 partial aggregation, so hub nodes reached from everywhere do not pile up
-in one task), removes nodes already known (anti join), and writes the
-known set as a snapshot table, which also cuts the plan's lineage so
+in one task), merges them into the known nodes by their least distance, and
+writes these as a snapshot table, which also cuts the plan's lineage so
 later rounds neither grow nor recompute earlier ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.functions.text import WHITESPACE_CLASS
+from spindle.operators.relational import broadcast_when_small, union_keep_min
+from spindle.session import computed_once
 
 KNOWN_SCHEMA = T.StructType([
     T.StructField("node", T.StringType()),
@@ -90,10 +95,9 @@ def breadth_first(spark: SparkSession, edges: DataFrame, source: str,
         reached = (frontier.select(F.col("node").alias("src"))
                            .join(prepared, "src")
                            .groupBy(F.col("dst").alias("node"))
-                           .agg(F.min("src").alias("parent")))
-        fresh = (reached.join(known.select("node"), "node", "left_anti")
-                        .select("node", "parent", F.lit(i + 1).cast("int").alias("distance")))
-        known = known.unionByName(fresh)
+                           .agg(F.min("src").alias("parent"))
+                           .withColumn("distance", F.lit(i + 1)))
+        known = union_keep_min(known, reached, "node", "distance", tie="parent").select(*KNOWN_SCHEMA.names)
         if snapshot_dir:
             path = f"{snapshot_dir.rstrip('/')}/iter-{i}"
             known.write.mode("errorifexists").parquet(path)
@@ -127,3 +131,92 @@ def walk_back(spark: SparkSession, known: DataFrame, destination: str) -> DataFr
         row = known.where(F.col("node") == node).select("parent", "distance").first()
         path.append((row["distance"], node))
     return spark.createDataFrame(sorted(path), "step INT, node STRING")
+
+
+# Out-links of a node are dealt in parts of about so many to different tasks.
+LINKS_PER_PART = 100_000
+BLOCK_ROUNDS = 6
+
+
+def page_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """(node, rank) of every node that heads a line or is a neighbour.
+
+    A node passes ``damping`` of its rank on to its distinct neighbours in
+    equal parts, or to all nodes when it has none, and the rest of all rank is
+    spread evenly. Each rank is within ``tolerance`` of the exact solution, as
+    a share of it.
+
+    Every round adds the rank that arrives over walks one step longer. Six
+    rounds make a block. When each node's blocks shrink by factors between
+    ``low`` and ``high``, everything still to come lies between two geometric
+    series. The rounds stop when these are close enough, and their middle is
+    added; or, in graphs that keep swinging, when all that is left could not
+    move any rank by more than ``tolerance``.
+    """
+    links = computed_once(distinct_edges(lines))
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    nodes = adjacency_heads(lines).union(links.select("dst")).distinct().join(degrees, "node", "left")
+    nodes = computed_once(nodes.withColumn("parts", F.expr(f"1 + degree div {LINKS_PER_PART}")))
+    n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    # A node with very many links is dealt over several keys.
+    links = (links.join(nodes.select(F.col("node").alias("src"), "parts"), "src")
+             .select("src", "dst", F.expr("pmod(hash(dst), parts)").alias("part"))
+             .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "part").persist())
+    start = (1 - damping) / n
+    ranks = nodes.select("*", *(F.lit(start).alias(c) for c in ("rank", "step", "block")), F.lit(None).cast("double").alias("last"))
+    loose = F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col("step"))), F.lit(0.0))
+    given_to_all = ranks.agg(loose).first()[0]
+    middle, rounds = None, 1
+    while middle is None:
+        given = ranks.where("degree > 0").select(
+            F.col("node").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), (F.col("step") / F.col("degree")).alias("given"))
+        got = links.join(given, ["src", "part"]).groupBy(F.col("dst").alias("node")).agg(F.sum("given").alias("got"))
+        step = damping * (F.coalesce("got", F.lit(0.0)) + given_to_all / n)
+        new_block = rounds % BLOCK_ROUNDS == 0
+        ranks = computed_once(ranks.join(got, "node", "left").select(
+            "node", "degree", "parts", (F.col("rank") + step).alias("rank"), step.alias("step"),
+            (step if new_block else F.col("block") + step).alias("block"), F.col("block" if new_block else "last").alias("last")))
+        rounds += 1
+        shrunk = F.try_divide("block", "last")
+        given_to_all, low, high, share, left = ranks.agg(loose, F.min(shrunk), F.max(shrunk), F.max(F.col("block") / F.col("rank")), F.sum("step")).first()
+        if left * damping / (1 - damping) <= tolerance * start:
+            middle = 0.0
+        elif rounds % BLOCK_ROUNDS == 0 and high is not None and high < 1:
+            low, high = low / (1 - low), high / (1 - high)
+            if share * (high - low) / 2 <= tolerance:
+                middle = (low + high) / 2
+    links.unpersist()
+    return ranks.select("node", (F.col("rank") + F.col("block") * middle).alias("rank"))
+
+
+def follow_links(links: DataFrame) -> DataFrame:
+    """Where the links of a forest lead: (node, root, steps) for ``links``
+    (node, up), one row per node.
+
+    ``root`` is the first id reached that has no row of its own, after
+    ``steps`` links; both are null for nodes that run into a circle. Each
+    round doubles the links followed, so a chain of a million takes twenty. A
+    round that ends no chain leaves only circles.
+    """
+    known = links.select(F.col("node").alias("up"), F.lit(True).alias("known"))
+    rows = computed_once(links.select("node", "up").join(known, "up", "left")
+                         .select("node", "up", F.lit(1).alias("steps"), F.col("known").isNull().alias("ends")))
+    done, going = [rows.where("ends")], rows.where("not ends")
+    left = going.count()
+    while left:
+        # The rows ahead: those still going, and all whose chain has ended.
+        ahead = reduce(DataFrame.unionByName, [*done, going]).toDF("at", "next", "more", "ended")
+        near, _ = broadcast_when_small(going.drop("ends"), materialize=False)
+        joined = ahead.join(near, F.col("at") == F.col("up")).select(
+            "node", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), F.col("ended").alias("ends"))
+        # A union has the tasks of all its parts, which would double every round.
+        rows = computed_once(joined.coalesce(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        going = rows.where("not ends")
+        before, left = left, going.count()
+        done.append(rows.where("ends"))
+        if left == before:
+            break
+    circles = going.select("node", F.lit(None).cast("string").alias("up"), F.lit(None).cast("int").alias("steps"))
+    return reduce(DataFrame.unionByName, [*(d.drop("ends") for d in done), circles]).withColumnRenamed("up", "root")

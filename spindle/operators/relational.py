@@ -138,9 +138,10 @@ def argmax_concat(df: DataFrame, keys: list[str], value: str, label: str,
 
 def join_group_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Rows equal to their group's maximum, by aggregating and joining
-    back (same rows as :func:`top_per_group` for non-NULL keys)."""
+    back (same rows as :func:`top_per_group` for non-NULL keys). While the
+    maxima are small enough to broadcast, no row is sorted or shuffled."""
     maxes = df.groupBy(*keys).agg(F.max(value).alias("_max"))
-    return (df.join(maxes, keys).where(F.col(value) == F.col("_max")).drop("_max"))
+    return join_small(df, maxes, keys).where(F.col(value) == F.col("_max")).drop("_max")
 
 
 def union_keep_min(a: DataFrame, b: DataFrame, key: str, cost: str,
@@ -267,51 +268,6 @@ def steps_to_threshold(df: DataFrame, key: str, order: list[str], value: str,
 
 # ----------------------------------------------------------------- keyed
 
-# Largest run of stored rows numbered inside one window partition.
-OCCURRENCE_BUCKET_ROWS = 1 << 20
-
-
-def with_occurrence(df: DataFrame, group: list[str], source: str, row: str,
-                    out: str = "occurrence", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-                    ) -> DataFrame:
-    """Number the rows of each ``group`` 1, 2, ... in stored order
-    (``source`` file, then ``row`` index).
-
-    Identical rows get the numbers 1..k whatever their stored layout, so
-    anything derived from (group, occurrence) does not change when the
-    same data is stored differently.
-
-    Most groups hold one row. Groups are counted under a compact 128-bit
-    key in one partial aggregation; rows of single-row groups get 1
-    without further work. Only rows of repeated groups (found through a
-    size-checked broadcast of their keys) are numbered: they are cut into
-    buckets of at most ``OCCURRENCE_BUCKET_ROWS`` consecutive stored rows,
-    each bucket is numbered in its own window, and a running count over a
-    group's buckets gives each bucket's offset, so even a group holding a
-    large share of all rows is never numbered in one task.
-    """
-    keyed = df.withColumn("_gk", F.md5(F.to_json(F.struct(*[F.col(c) for c in group]))))
-    repeated = (keyed.groupBy("_gk").agg(F.count(F.lit(1)).alias("_size"))
-                     .where(F.col("_size") > 1).select("_gk", F.lit(True).alias("_repeated")))
-    repeated, _ = broadcast_when_small(repeated, max_broadcast_rows)
-    flagged = keyed.join(repeated, "_gk", "left")
-    singles = (flagged.where(F.col("_repeated").isNull())
-                      .withColumn(out, F.lit(1).cast("long")).drop("_repeated"))
-    copies = flagged.where(F.col("_repeated")).drop("_repeated")
-    bucketed = copies.withColumn("_bucket", F.struct(
-        F.col(source).alias("s"), F.floor(F.col(row) / OCCURRENCE_BUCKET_ROWS).alias("b")))
-    keys = ["_gk", "_bucket"]
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_gk").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy(*keys).orderBy(F.col(row))
-    numbered = (bucketed.withColumn("_k", F.row_number().over(within))
-                        .join(offsets, keys)
-                        .withColumn(out, (F.col("_before") + F.col("_k")).cast("long"))
-                        .drop("_bucket", "_before", "_k"))
-    return singles.unionByName(numbered).drop("_gk")
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
                    ) -> DataFrame:
     """One row per key: the last by ``order`` (any one when no order)."""

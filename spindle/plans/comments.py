@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.operators.relational import join_in_slices, top_per_group
+from spindle.operators.graph import follow_links
+from spindle.operators.relational import join_group_max, join_in_slices
 from spindle.session import computed_once, output_dir
 from spindle.sources.readers import read_json, read_table
 from spindle.sources.writers import write_csv, write_split
@@ -120,8 +121,7 @@ def run_relative_score_broadcast(spark: SparkSession, table_dir: str,
 def top_comment_per_subreddit(comments: DataFrame) -> DataFrame:
     """(subreddit, id, author, score): comments whose score equals their
     forum's maximum; ties kept, copies of one id collapsed."""
-    leaders = top_per_group(comments.select("subreddit", "id", "author", "score"),
-                            ["subreddit"], "score")
+    leaders = join_group_max(comments.select("subreddit", "id", "author", "score"), ["subreddit"], "score")
     return leaders.dropDuplicates(["subreddit", "id"])
 
 
@@ -158,6 +158,30 @@ def run_forum_daily_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     return forum_daily_activity(comments)
 
 
+def comment_threads(comments: DataFrame) -> DataFrame:
+    """(name, root, depth): the post, or the missing comment, that each
+    comment's chain of parents leads to, and how many replies down it stands; a
+    direct reply has depth 1. Both are NULL for comments whose parents run in a
+    circle. Copies of a comment count once; if they name several parents, the
+    smallest is taken."""
+    parents = comments.groupBy("name").agg(F.min("parent_id").alias("up"))
+    return follow_links(parents.withColumnRenamed("name", "node")).toDF("name", "root", "depth")
+
+
+def run_comment_threads(spark: SparkSession, table_dir: str) -> DataFrame:
+    return comment_threads(read_table(spark, table_dir, "comments").select("name", "parent_id"))
+
+
+COMMENT_THREADS_SQL = """
+WITH RECURSIVE c AS (SELECT name, min(parent_id) AS parent FROM comments GROUP BY name),
+top AS (SELECT name, parent FROM c WHERE parent NOT IN (SELECT name FROM c)),
+down(name, root, depth) AS (
+  SELECT name, parent, 1 FROM top
+  UNION ALL
+  SELECT c.name, d.root, d.depth + 1 FROM down d JOIN c ON c.parent = d.name)
+SELECT c.name, d.root, d.depth::INTEGER AS depth FROM c LEFT JOIN down d ON c.name = d.name
+"""
+
 FORUM_DAILY_ACTIVITY_SQL = """
 SELECT subreddit, day, count(*) AS comments, count(score) AS scored, avg(score::DOUBLE) AS avg_score
 FROM (SELECT subreddit, score, CAST(to_timestamp(TRY_CAST(created_utc AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) AS day

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators.graph import (adjacency_heads, adjacency_to_edges,
-                                     breadth_first, walk_back)
+                                     breadth_first, page_rank, walk_back)
 from spindle.session import output_dir
 from spindle.sources.readers import read_table
 
@@ -117,6 +117,11 @@ def run_shortest_path(spark: SparkSession, table_dir: str, destination: str | No
                        F.split("value", "\t").getItem(1).alias("node")).orderBy("step")
 
 
+def run_page_rank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(node, rank): how important each node is by the nodes linking to it."""
+    return page_rank(_lines(spark, table_dir))
+
+
 _EDGES_CTE = r"""
 heads AS (
   SELECT regexp_replace(substr(line, 1, strpos(line, ':') - 1),

@@ -9,12 +9,12 @@ is pre-summed in each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle import schemas
 from spindle.functions.logs import calendar_date, parse_log_lines, valid_log_lines
-from spindle.operators.relational import pearson, top_per_group, upsert, with_occurrence
+from spindle.operators.relational import pearson, top_per_group, upsert
 from spindle.session import output_dir
 from spindle.sources.readers import read_keyed_table, read_table, spread_input
 from spindle.sources.writers import append_keyed_table
@@ -23,15 +23,9 @@ LOG_COLUMNS = ["host", "datetime", "path", "bytes", "id"]
 LOG_KEY = ["host", "id"]
 
 
-def read_access_log(spark: SparkSession, table_dir: str, with_position: bool = False) -> DataFrame:
-    """The raw log lines; with ``with_position`` also each row's stored
-    file and row index, which make a stable per-row identity."""
-    df = read_table(spark, table_dir, "access_log")
-    if with_position:
-        df = df.select("file_name", "line",
-                       F.col("_metadata.file_path").alias("_source"),
-                       F.col("_metadata.row_index").alias("_row"))
-    return spread_input(df)
+def read_access_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The raw log lines."""
+    return spread_input(read_table(spark, table_dir, "access_log"))
 
 
 def host_request_bytes(lines: DataFrame) -> DataFrame:
@@ -92,6 +86,31 @@ def run_host_hourly_peaks(spark: SparkSession, table_dir: str) -> DataFrame:
     return host_hourly_peaks(read_access_log(spark, table_dir))
 
 
+def visitor_sessions(lines: DataFrame) -> DataFrame:
+    """(host, started, ended, requests, bytes) of each visit: a host's valid
+    requests with at most 30 minutes from one to the next, over all files.
+
+    Requests in the same half hour always belong together, so they are summed
+    first, in every task before the shuffle. Visits are then put together
+    from a host's half hours, at most 48 a day however busy it is.
+    """
+    idle = F.expr("INTERVAL 30 MINUTES")
+    half_hour = [F.to_date("datetime"), F.hour("datetime"), F.minute("datetime") >= 30]
+    parts = valid_log_lines(lines).where("datetime is not null").groupBy("host", *half_hour).agg(
+        F.min("datetime").alias("started"), F.max("datetime").alias("ended"),
+        F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    order = Window.partitionBy("host").orderBy("started")
+    first = F.coalesce(F.col("started") > F.lag("ended").over(order) + idle, F.lit(True))
+    visits = parts.select("host", "started", "ended", "requests", "bytes", first.cast("int").alias("first"))
+    return (visits.withColumn("visit", F.sum("first").over(order)).groupBy("host", "visit")
+            .agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("visit"))
+
+
+def run_visitor_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    return visitor_sessions(read_access_log(spark, table_dir))
+
+
 def malformed_log_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line) of every row whose line breaks the grammar."""
     return (parse_log_lines(lines).where(~F.col("valid")).select("file_name", "line"))
@@ -101,17 +120,17 @@ def load_logs(lines: DataFrame) -> DataFrame:
     """Typed log rows (host, datetime, path, bytes, id) of valid lines.
 
     ``id`` is the hex MD5 of the log file name, the line and the line's
-    occurrence number among identical lines of that file (numbered in
-    stored order from the ``_source`` file and ``_row`` index columns). It
-    is unique per row and depends only on the log's content: loading the
-    same log again, however it is stored, reproduces every id.
+    occurrence number among identical lines of that file. It is unique per row
+    and depends only on the log's content: loading the same log again, however
+    it is stored, reproduces every id.
+
+    Identical lines differ in nothing but that number. So they are counted,
+    in every task before the shuffle, and each distinct line is parsed once
+    and written as often as it was counted.
     """
-    # Identical lines are all valid or all invalid, so raw lines are
-    # numbered before the (costly) parse, which then runs once per line.
-    numbered = with_occurrence(lines, ["file_name", "line"], "_source", "_row")
-    valid = valid_log_lines(numbered)
-    ident = F.md5(F.concat_ws("\n", F.col("file_name"), F.col("line"),
-                              F.col("occurrence").cast("string")))
+    distinct = lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
+    valid = valid_log_lines(distinct).withColumn("occurrence", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    ident = F.md5(F.concat_ws("\n", "file_name", "line", F.col("occurrence").cast("string")))
     return valid.select("host", "datetime", "path", "bytes", ident.alias("id"))
 
 
@@ -127,7 +146,7 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
 def run_load_logs(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Parse the access log into the keyed log table and return it."""
     path = out or output_dir(spark, "load_logs")
-    write_log_table(load_logs(read_access_log(spark, table_dir, with_position=True)), path)
+    write_log_table(load_logs(read_access_log(spark, table_dir)), path)
     return read_log_table(spark, path)
 
 
@@ -136,7 +155,7 @@ def run_log_correlation_from_table(spark: SparkSession, table_dir: str,
     """Host correlation computed from the keyed log table, read back by
     format and options after loading it from the access log."""
     path = out or output_dir(spark, "log_table")
-    write_log_table(load_logs(read_access_log(spark, table_dir, with_position=True)), path)
+    write_log_table(load_logs(read_access_log(spark, table_dir)), path)
     logs = read_keyed_table(spark, "parquet", path=path)
     per_host = logs.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
                                         F.sum("bytes").alias("bytes"))
@@ -148,10 +167,10 @@ def run_upsert_logs(spark: SparkSession, table_dir: str, out: str | None = None)
     the row with the same (host, id)), and write the merged table to a new
     path."""
     base_path = out or output_dir(spark, "upsert_logs")
-    write_log_table(load_logs(read_access_log(spark, table_dir, with_position=True)),
+    write_log_table(load_logs(read_access_log(spark, table_dir)),
                     f"{base_path}/v1")
     base = read_log_table(spark, f"{base_path}/v1")
-    updates = load_logs(read_access_log(spark, table_dir, with_position=True))
+    updates = load_logs(read_access_log(spark, table_dir))
     merged = upsert(base, updates, LOG_KEY)
     write_log_table(merged, f"{base_path}/v2")
     return read_log_table(spark, f"{base_path}/v2")
@@ -244,3 +263,13 @@ SELECT file_name, line FROM access_log
 EXCEPT ALL
 SELECT file_name, line FROM ({VALID_LOG_LINES_SQL})
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH l AS (
+  SELECT host, bytes, try_strptime(time_text, '%d/%b/%Y:%H:%M:%S') AS t FROM ({VALID_LOG_LINES_SQL})),
+f AS (SELECT *, coalesce(t > lag(t) OVER w + INTERVAL 30 MINUTE, true)::INTEGER AS first
+      FROM l WHERE t IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY t)),
+v AS (SELECT *, sum(first) OVER (PARTITION BY host ORDER BY t) AS visit FROM f)
+SELECT host, min(t) AS started, max(t) AS ended, count(*) AS requests, sum(bytes)::BIGINT AS bytes
+FROM v GROUP BY host, visit
+"""

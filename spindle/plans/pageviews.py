@@ -9,14 +9,14 @@ variant is one partial aggregation over max(views, title).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.functions.text import hour_from_file_name
 from spindle.operators.relational import argmax_concat, argmax_one, top_per_group
 from spindle.session import computed_once, output_dir
-from spindle.sources.readers import read_json, read_table
+from spindle.sources.readers import read_json, read_pagecounts, read_table
 from spindle.sources.writers import write_json, write_text
 
 POPULAR_SCHEMA = T.StructType([T.StructField("hour", T.StringType()),
@@ -56,6 +56,55 @@ def popular_pages_greatest(pages: DataFrame) -> DataFrame:
     return argmax_one(english_articles(pages), ["hour"], "views", "title")
 
 
+def next_hour(hour: Column) -> Column:
+    """``YYYYMMDD-HH`` one clock hour later."""
+    day, clock = F.substring(hour, 1, 8), F.substring(hour, 10, 2).cast("int")
+    later = F.date_format(F.date_add(F.try_to_date(day, "yyyyMMdd"), 1), "yyyyMMdd")
+    return F.when(clock < 23, F.format_string("%s-%02d", day, clock + 1)).otherwise(F.concat(later, F.lit("-00")))
+
+
+def trending_pages(pages: DataFrame, top: int = 10) -> DataFrame:
+    """(hour, title, views, previous_views, rise): the ``top`` English
+    articles whose views rose most since the clock hour before, with ties. An
+    article that wasn't seen then rose from 0; an hour that follows a gap in
+    the data has no rows.
+
+    Each article's largest count goes to its own hour and to the next one, so
+    a single aggregation brings both together.
+    """
+    peaks = english_articles(pages).where("hour is not null").groupBy("hour", "title").agg(F.max("views").alias("views"))
+    none = F.lit(None).cast("bigint")
+    both = peaks.select("title", F.explode(F.array(
+        F.struct("hour", "views", none.alias("before")),
+        F.struct(next_hour(F.col("hour")).alias("hour"), none.alias("views"), F.col("views").alias("before")))).alias("at"))
+    rises = (both.groupBy("at.hour", "title").agg(F.max("at.views").alias("views"), F.max("at.before").alias("before"))
+             .withColumn("previous_views", F.coalesce("before", F.lit(0))).withColumn("rise", F.col("views") - F.col("previous_views")))
+    # Hours that follow a gap: none of their articles was seen before.
+    seen = peaks.select(next_hour(F.col("hour")).alias("hour")).distinct()
+    order = Window.partitionBy("hour").orderBy(F.desc("rise"))
+    return (rises.where("rise > 0").join(seen, "hour", "left_semi").withColumn("place", F.rank().over(order)).where(F.col("place") <= top)
+            .select("hour", "title", "views", "previous_views", "rise"))
+
+
+def run_trending_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    return trending_pages(_pages(spark, table_dir))
+
+
+def load_pagecounts(spark: SparkSession, raw: str, out: str) -> DataFrame:
+    """Load raw page-count files (``language title views size`` lines, the
+    hour in the file's name) into a table at ``out``, and return its rows.
+
+    Lines that break the format are set aside, as they are, in the same pass:
+    they stand in ``out`` under ``malformed=true``.
+    """
+    read_pagecounts(spark, raw).write.mode("errorifexists").partitionBy("malformed").parquet(out)
+    return spark.read.parquet(out).where("malformed = 'false'").select("hour", "language", "title", "views", "size")
+
+
+def run_load_pagecounts(spark: SparkSession, raw: str, out: str | None = None) -> DataFrame:
+    return load_pagecounts(spark, raw, out or output_dir(spark, "load_pagecounts"))
+
+
 def hourly_language_views(pages: DataFrame) -> DataFrame:
     """Rows, views and bytes per (hour, language), no filter."""
     return (pages.withColumn("hour", hour_from_file_name(F.col("file_name")))
@@ -131,3 +180,19 @@ SELECT regexp_extract(file_name, '-(\d{8}-\d{2})', 1) AS hour, language, count(*
        sum(views)::BIGINT AS total_views, sum(size)::BIGINT AS total_size
 FROM pagecounts GROUP BY 1, 2
 """
+
+TRENDING_PAGES_SQL = f"""
+WITH p AS (SELECT strptime(hour, '%Y%m%d-%H') AS h, title, max(views) AS views FROM ({_EN}) WHERE hour <> '' GROUP BY ALL),
+r AS (
+  SELECT p.h, p.title, p.views, coalesce(q.views, 0) AS previous_views, p.views - coalesce(q.views, 0) AS rise
+  FROM p LEFT JOIN p q ON q.title = p.title AND q.h = p.h - INTERVAL 1 HOUR
+  WHERE p.h - INTERVAL 1 HOUR IN (SELECT h FROM p))
+SELECT strftime(h, '%Y%m%d-%H') AS hour, title, views, previous_views, rise
+FROM r WHERE rise > 0 QUALIFY rank() OVER (PARTITION BY h ORDER BY rise DESC) <= 10
+"""
+
+LOAD_PAGECOUNTS_SQL = r"""
+SELECT nullif(regexp_extract(file_name, '-(\d{8}-\d{2})', 1), '') AS hour, language, title, views, size
+FROM pagecounts
+WHERE views IS NOT NULL AND size IS NOT NULL AND NOT regexp_matches(language, '^$|[ \r\n]') AND NOT regexp_matches(title, '^$|[ \r\n]')
+"""

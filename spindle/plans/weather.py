@@ -15,7 +15,7 @@ from spindle import schemas
 from spindle.operators.relational import pair_measures, top_per_group
 from spindle.session import computed_once, output_dir
 from spindle.sources.readers import read_csv, read_filtered_csv, read_json, read_table
-from spindle.sources.writers import EXACT_CSV, write_csv, write_json
+from spindle.sources.writers import write_csv, write_json
 
 TMAX_SCHEMA = T.StructType([T.StructField("station", T.StringType()),
                             T.StructField("date", T.StringType()),
@@ -34,48 +34,29 @@ def weather_etl(observations: DataFrame, prefix: str = "CA") -> DataFrame:
                         .select("station", "date", (F.col("value") / 10.0).alias("tmax")))
 
 
-def _raw_csv_copy(spark: SparkSession, table_dir: str, path: str, compression: str | None) -> None:
-    """Write the observations table as headerless CSV: the raw text form
-    the weather jobs read."""
-    obs = read_table(spark, table_dir, "observations")
-    writer = obs.write.mode("errorifexists").option("header", "false").options(**EXACT_CSV)
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.csv(path)
-
-
-def run_weather_etl(spark: SparkSession, table_dir: str, out: str | None = None,
-                    prefix: str = "CA", replace_output: bool = False) -> DataFrame:
-    """Read the readings as CSV with a declared schema, keep unflagged
-    TMAX of ``prefix`` stations and write gzip JSON lines to ``out``.
+def run_weather_etl(spark: SparkSession, raw: str, out: str | None = None,
+                    prefix: str = "CA", replace_output: bool = False, **options) -> DataFrame:
+    """Read the readings at ``raw`` as headerless CSV with a declared schema,
+    keep unflagged TMAX of ``prefix`` stations and write gzip JSON lines to
+    ``out``. ``options`` go to the CSV reader.
 
     With ``replace_output`` the caller lets a rerun replace the earlier
     output at ``out``; otherwise an existing output is an error and nothing
-    is deleted. (The CSV form of the table is written to a fresh folder on
-    every run.)
+    is deleted.
     """
     path = out or output_dir(spark, "weather_etl")
-    raw = output_dir(spark, "weather-csv")
-    _raw_csv_copy(spark, table_dir, raw, None)
-    obs = read_csv(spark, raw, schemas.OBSERVATIONS, **EXACT_CSV)
-    write_json(weather_etl(obs, prefix), path, compression="gzip",
+    write_json(weather_etl(read_csv(spark, raw, schemas.OBSERVATIONS, **options), prefix), path, compression="gzip",
                mode="overwrite" if replace_output else "errorifexists")
     return read_json(spark, path, TMAX_SCHEMA)
 
 
-def run_weather_etl_remote(spark: SparkSession, table_dir: str, out: str | None = None,
-                           prefix: str = "CA", uri: str | None = None,
-                           replace_output: bool = False) -> DataFrame:
+def run_weather_etl_remote(spark: SparkSession, uri: str, out: str | None = None,
+                           prefix: str = "CA", replace_output: bool = False, **options) -> DataFrame:
     """The same ETL from gzip CSV at a file-system URI (an object store on
     a cluster), with the filter and projection declared on the scan so
     the reader drops rows and columns before they reach the rest of the
-    plan. Without ``uri`` the gzip CSV is first produced from the table in
-    a fresh folder."""
+    plan."""
     path = out or output_dir(spark, "weather_etl_remote")
-    options = {} if uri else EXACT_CSV
-    if uri is None:
-        uri = output_dir(spark, "weather-csv-gz")
-        _raw_csv_copy(spark, table_dir, uri, "gzip")
     scanned = read_filtered_csv(spark, uri, schemas.OBSERVATIONS, tmax_filter(prefix),
                                 ["station", "date", "value"], **options)
     result = scanned.select("station", "date", (F.col("value") / 10.0).alias("tmax"))

@@ -11,16 +11,38 @@ from spindle import schemas
 from spindle.functions.text import hour_from_file_name
 
 
+#: Start of the settings that name a raw input for a table, such as
+#: ``spark.spindle.input.comments``.
+RAW_INPUT = "spark.spindle.input."
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<table_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<table_dir>/<name>.parquet`` with its declared schema, or the
+    raw files that the session names for this table (see :func:`read_raw`)."""
     schema = schema or schemas.TABLES.get(name)
+    raw = spark.conf.get(RAW_INPUT + name, None)
+    if raw:
+        return read_raw(spark, name, raw)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_raw(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A table from the files it comes in: text for ``access_log`` and
+    ``adjacency``, space-separated text for ``pagecounts``, headerless CSV for
+    ``observations`` and ``tmax``, JSON lines for all others; plain or gzip."""
+    schema = schemas.TABLES[name]
+    if name in ("access_log", "adjacency"):
+        columns = {"file_name": F.col("_metadata.file_name"), "line": F.col("value")}
+        return spark.read.text(path).select(*(columns[c].alias(c) for c in schema.names))
+    if name == "pagecounts":
+        return read_pagecounts(spark, path).where("not malformed").select(*schema.names)
+    return (read_csv if name in ("observations", "tmax") else read_json)(spark, path, schema)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``) of a file or folder, plain or gzip."""
     return spark.read.text(path)
@@ -47,17 +69,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("mode", mode).option("sep", sep).options(**options).csv(path))
 
 
-def read_pagecounts(spark: SparkSession, path: str,
-                    mode: str = "PERMISSIVE") -> DataFrame:
-    """Space-delimited page-count lines; the hour comes from the file name.
+def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
+    """``language title views size`` lines: one space between the fields, no
+    quoting, the hour in the name of the file.
 
-    Quoting is off: a title that starts with a double quote would
-    otherwise swallow the rest of the line.
+    Lines are split as plain text, so quotes, backslashes and tabs stay in
+    the title. Lines that break the format are ``malformed`` and keep their
+    text in ``line``; their fields are NULL, as ``line`` is for the others.
     """
-    df = (spark.read.schema(schemas.PAGECOUNT_LINE).option("sep", " ")
-          .option("quote", "").option("mode", mode).csv(path))
-    return (df.withColumn("file_name", F.col("_metadata.file_name"))
-              .withColumn("hour", hour_from_file_name(F.col("file_name"))))
+    fields = F.split("value", " ")
+    views, size = (F.when(f.rlike(r"^-?[0-9]+\z"), f.try_cast("bigint")) for f in (F.get(fields, 2), F.get(fields, 3)))
+    good = ((F.size(fields) == 4) & (F.get(fields, 0) != "") & (F.get(fields, 1) != "") & views.isNotNull() & size.isNotNull()
+            & ~F.col("value").contains("\r"))
+    rows = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_name").alias("file_name"), good.alias("good"))
+    columns = {"language": F.get(fields, 0), "title": F.get(fields, 1), "views": views, "size": size, "line": F.col("value")}
+    return rows.select(
+        "file_name", hour_from_file_name(F.col("file_name")).alias("hour"),
+        *(F.when(F.col("good") == (name != "line"), value).alias(name) for name, value in columns.items()), (~F.col("good")).alias("malformed"))
 
 
 def read_filtered_csv(spark: SparkSession, uri: str, schema: T.StructType,

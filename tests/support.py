@@ -8,6 +8,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from spindle.sources.writers import EXACT_CSV
+
 TABLES = ["comments", "pagecounts", "observations", "access_log", "adjacency",
           "customers", "paymentmethods", "purchases", "amenities", "postal_prefixes",
           "tmax", "messages", "events", "documents"]
@@ -37,6 +39,13 @@ def sf_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+def readings_csv(spark, sf_dir, compression="none"):
+    """The observations as the headerless CSV that the weather jobs read."""
+    path = os.path.join(tempfile.mkdtemp(prefix="readings-"), "csv")
+    spark.read.parquet(os.path.join(sf_dir, "observations.parquet")).write.options(compression=compression, **EXACT_CSV).csv(path)
+    return path
+
+
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     con = duckdb.connect()

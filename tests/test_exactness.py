@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from support import readings_csv
+from spindle.sources.writers import EXACT_CSV
 from spindle.functions.json_tags import tag_text
 from spindle.operators.relational import join_in_slices
 from spindle.plans import comments, logs, pageviews, purchases, weather
@@ -34,7 +36,7 @@ def test_blank_flags_are_flags(spark, tmp_path):
                                  "station string, date string, observation string, value int, mflag string, qflag string, sflag string, obstime string")
     path = folder(tmp_path, "observations", rows)
     for run in (weather.run_weather_etl, weather.run_weather_etl_remote):
-        assert [r.station for r in run(spark, path).collect()] == ["CA0"]
+        assert [r.station for r in run(spark, readings_csv(spark, path), **EXACT_CSV).collect()] == ["CA0"]
 
 
 def test_anomalies_lie_strictly_beyond_the_limit(spark):

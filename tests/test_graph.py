@@ -1,9 +1,11 @@
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from support import assert_same
+from spindle.operators.graph import follow_links
 from spindle.plans import graph
 
 CASE = ["1: 2 30", "2: 1 4", "30: 4", "4:", "5: 1"]
@@ -105,3 +107,42 @@ def test_search_matches_python_bfs(spark, sf_dir):
     while parent[path[-1]] is not None:
         path.append(parent[path[-1]])
     assert [r.node for r in graph.run_shortest_path(spark, sf_dir).collect()] == path[::-1]
+
+
+def exact_ranks(lines):
+    """The same ranks as the solution of a linear system."""
+    edges, names = set(), set()
+    for node, _, rest in (line.partition(":") for line in lines if ":" in line):
+        if node.strip():
+            names |= {node.strip(), *rest.split()}
+            edges |= {(node.strip(), x) for x in rest.split()}
+    names = sorted(names)
+    n, at = len(names), {x: i for i, x in enumerate(names)}
+    given = np.zeros((n, n))
+    for a, b in edges:
+        given[at[b], at[a]] = 1
+    out = given.sum(axis=0)
+    given = np.where(out > 0, given / np.maximum(out, 1), 1 / n)
+    return dict(zip(names, np.linalg.solve(np.eye(n) - 0.85 * given, np.full(n, 0.15 / n))))
+
+
+def test_page_rank_equals_the_exact_solution(spark, data_root, monkeypatch):
+    monkeypatch.setattr("spindle.operators.graph.LINKS_PER_PART", 7)  # so that hubs are dealt over several tasks
+    real = [r.line for r in spark.read.parquet(os.path.join(data_root, "sf0.001", "adjacency.parquet")).collect()]
+    for lines in (real, ["a: b c", "b: d", "c: d", "d: a", "e: a e", " : x", "none"]):
+        got = {r.node: r.rank for r in graph.page_rank(adjacency(spark, lines)).collect()}
+        want = exact_ranks(lines)
+        assert got.keys() == want.keys()
+        assert all(abs(got[x] / want[x] - 1) < 0.01 for x in want)
+        assert abs(sum(got.values()) - 1) < 0.01
+    assert graph.page_rank(adjacency(spark, ["", "x y"])).count() == 0
+
+
+def test_long_chains_and_circles(spark):
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(10_000)]
+    circle = [("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("self", "self"), ("alone", "post")]
+    links = spark.createDataFrame(chain + circle, "node STRING, up STRING")
+    got = {r.node: (r.root, r.steps) for r in follow_links(links).collect()}
+    assert len(got) == len(chain) + len(circle)
+    assert all(got[f"c{i}"] == ("c10000", 10_000 - i) for i in range(10_000))
+    assert got["alone"] == ("post", 1) and {got[x] for x in ("x", "y", "z", "into", "self")} == {(None, None)}

@@ -172,16 +172,31 @@ def test_ids_follow_occurrences_not_storage(spark):
                         md5("a.log", LINES[9], "1")])
 
 
-def test_occurrence_numbering_across_buckets(spark):
-    from spindle.operators import relational
-    # one line copied across three storage buckets and two files
-    bucket = relational.OCCURRENCE_BUCKET_ROWS
-    rows = [("f", "x", "s1", r) for r in (0, 1, bucket + 3, 2 * bucket)] + [("f", "x", "s0", 9), ("f", "y", "s1", 2)]
-    df = spark.createDataFrame(rows, "file_name STRING, line STRING, _source STRING, _row BIGINT")
-    got = sorted((r.line, r._source, r._row, r.occurrence) for r in
-                 relational.with_occurrence(df, ["file_name", "line"], "_source", "_row").collect())
-    assert got == [("x", "s0", 9, 1), ("x", "s1", 0, 2), ("x", "s1", 1, 3), ("x", "s1", bucket + 3, 4),
-                   ("x", "s1", 2 * bucket, 5), ("y", "s1", 2, 1)]
+def test_one_line_many_times(spark):
+    lines = spark.range(50_000).select(F.lit("a.log").alias("file_name"), F.lit(GOOD).alias("line"))
+    ids = logs.load_logs(lines).select("id")
+    assert ids.count() == ids.distinct().count() == 50_000
+
+
+def visits(spark, times):
+    line = 'h{} - - [{} -0400] "GET /p HTTP/1.0" 200 7'
+    rows = spark.createDataFrame([(line.format(*t),) for t in times], "line STRING")
+    return sorted((r.host, str(r.started)[5:16], str(r.ended)[5:16], r.requests, r.bytes) for r in logs.visitor_sessions(rows).collect())
+
+
+def test_visits_end_after_thirty_idle_minutes(spark):
+    assert visits(spark, [
+        (1, "01/Jul/2003:23:50:00"), (1, "02/Jul/2003:00:20:00"), (1, "02/Jul/2003:00:20:00"), (1, "02/Jul/2003:00:50:01"),
+        (2, "01/Jul/2003:10:29:00"), (2, "01/Jul/2003:10:31:00"), (2, "31/Jun/2003:10:31:00"), (3, "01/Jul/2003:10:31:00")]) == [
+        ("h1", "07-01 23:50", "07-02 00:20", 3, 21), ("h1", "07-02 00:50", "07-02 00:50", 1, 7),
+        ("h2", "07-01 10:29", "07-01 10:31", 2, 14), ("h3", "07-01 10:31", "07-01 10:31", 1, 7)]
+
+
+def test_visits_match_sql_and_a_busy_host_is_summed_before_the_shuffle(spark, sf_dir, duck):
+    found = logs.run_visitor_sessions(spark, sf_dir)
+    assert_same(found, duck, logs.VISITOR_SESSIONS_SQL)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("partial_min(datetime") < plan.index("FileScan")
 
 
 def test_ids_with_many_repeated_lines(spark, data_root):

@@ -1,6 +1,7 @@
 import os
 
-from support import assert_same
+from support import assert_same, readings_csv
+from spindle.sources.writers import EXACT_CSV
 from spindle.plans import pageviews, weather
 
 HOUR = "pagecounts-20160801-120000"
@@ -72,8 +73,8 @@ def test_range_pairs_conflicting_readings(spark):
 
 
 def test_weather_jobs_match_sql(spark, sf_dir, duck):
-    assert_same(weather.run_weather_etl(spark, sf_dir), duck, weather.WEATHER_ETL_SQL)
-    assert_same(weather.run_weather_etl_remote(spark, sf_dir), duck, weather.WEATHER_ETL_SQL)
+    assert_same(weather.run_weather_etl(spark, readings_csv(spark, sf_dir), **EXACT_CSV), duck, weather.WEATHER_ETL_SQL)
+    assert_same(weather.run_weather_etl_remote(spark, readings_csv(spark, sf_dir, "gzip"), **EXACT_CSV), duck, weather.WEATHER_ETL_SQL)
     assert_same(weather.run_temperature_range(spark, sf_dir), duck, weather.TEMPERATURE_RANGE_SQL)
     assert_same(weather.run_station_day_extremes(spark, sf_dir), duck, weather.STATION_DAY_EXTREMES_SQL)
 
@@ -106,9 +107,44 @@ def test_weather_output_is_replaced_only_on_request(spark, sf_dir):
 
     import pytest
     out = os.path.join(tempfile.mkdtemp(prefix="wx-"), "tmax")
-    first = weather.run_weather_etl(spark, sf_dir, out).count()
+    raw = readings_csv(spark, sf_dir)
+    first = weather.run_weather_etl(spark, raw, out, **EXACT_CSV).count()
     with pytest.raises(Exception):
-        weather.run_weather_etl(spark, sf_dir, out, prefix="US")
-    assert spark.read.json(out).count() == first
-    replaced = weather.run_weather_etl(spark, sf_dir, out, prefix="US", replace_output=True)
+        weather.run_weather_etl(spark, raw, out, prefix="US", **EXACT_CSV)
+    assert spark.read.json(out).count() == first > 0
+    replaced = weather.run_weather_etl(spark, raw, out, prefix="US", replace_output=True, **EXACT_CSV)
     assert replaced.count() > 0 and replaced.where("station NOT LIKE 'US%'").count() == 0
+
+
+def views(spark, rows):
+    """(hour, title, views) rows as page counts."""
+    return spark.createDataFrame([(f"pagecounts-{h}0000", "en", t, v) for h, t, v in rows], "file_name STRING, language STRING, title STRING, views LONG")
+
+
+def test_trends_over_midnight_gaps_and_ties(spark):
+    day = [("20120630-23", "a", 5), ("20120701-00", "a", 9), ("20120701-00", "a", 9), ("20120701-00", "new", 2), ("20120701-00", "Main_Page", 99),
+           ("20120701-02", "a", 50), ("20120701-03", "a", 49)]
+    got = {tuple(r) for r in pageviews.trending_pages(views(spark, day)).collect()}
+    assert got == {("20120701-00", "a", 9, 5, 4), ("20120701-00", "new", 2, 0, 2)}
+    tied = [("20120701-00", "x", 1)] + [("20120701-01", f"t{i:02}", max(3, 20 - i)) for i in range(30)]
+    rises = [r.rise for r in pageviews.trending_pages(views(spark, tied)).collect()]
+    assert sorted(rises, reverse=True) == list(range(20, 10, -1))
+    tied = [("20120701-00", "x", 1)] + [("20120701-01", f"t{i:02}", 7 if i else 8) for i in range(30)]
+    assert pageviews.trending_pages(views(spark, tied)).count() == 30
+
+
+def test_trends_match_sql(spark, sf_dir, duck):
+    assert_same(pageviews.run_trending_pages(spark, sf_dir), duck, pageviews.TRENDING_PAGES_SQL)
+
+
+def test_raw_page_counts_keep_titles_as_they_are(spark, tmp_path):
+    # Made-up lines: odd titles that are fine, then lines that break the format.
+    good = ['"Quoted', "back\\slash", "tab\there", "%C3%A9", "é𝄞", "#x"]
+    bad = ["en  3 4", "en T  4", "en T 3 ", "en a b 3 4", "en T\r 3 4", "en T x 4", "", " T 3 4", "en T 3 99999999999999999999"]
+    raw = tmp_path / "pagecounts-20120601-070000"
+    raw.write_bytes("\n".join([f"en {t} 3 4" for t in good] + bad).encode())
+    out = str(tmp_path / "table")
+    got = pageviews.load_pagecounts(spark, str(raw), out)
+    assert got.dtypes == [("hour", "string"), ("language", "string"), ("title", "string"), ("views", "bigint"), ("size", "bigint")]
+    assert sorted(got.collect()) == sorted(("20120601-07", "en", t, 3, 4) for t in good)
+    assert sorted(r.line for r in spark.read.parquet(out).where("malformed = 'true'").collect()) == sorted(bad)

@@ -21,7 +21,7 @@ def plans(spark, sf_dir):
         "popular_pages": plan_of(pageviews.popular_pages(t("pagecounts"))),
         "spend_by_origin": plan_of(purchases.spend_by_origin(t("purchases"), t("customers"),
                                                              t("postal_prefixes"))),
-        "load_logs": plan_of(logs.load_logs(logs.read_access_log(spark, sf_dir, with_position=True))),
+        "load_logs": plan_of(logs.load_logs(logs.read_access_log(spark, sf_dir))),
         "temperature_range": plan_of(weather.temperature_range(t("observations"))),
         "graph_in_degree": plan_of(graph.graph_in_degree(t("adjacency"))),
     }
@@ -48,8 +48,9 @@ def test_medians_from_value_counts(plans):
     assert "partial_count(1)" in plan
 
 
-def test_unique_log_lines_are_not_shuffled(plans):
-    assert "BroadcastHashJoin [_gk" in plans["load_logs"]
+def test_log_lines_are_read_once_and_counted_before_the_shuffle(plans):
+    plan = plans["load_logs"]
+    assert plan.count("FileScan") == 1 and "partial_count(1)" in plan
 
 
 def test_no_python_evaluation(plans):
