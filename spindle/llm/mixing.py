@@ -8,11 +8,13 @@ that holds less than its target is used whole too, so that scarce toxic or poor
 text costs no clean document and is not repeated to fill its share. The rates
 are a nonnegative least-squares solution, found by projected gradient steps
 that start from using each document once. A step needs only the domains'
-totals, one row from the whole corpus.
+totals and second moments, one row from the whole corpus.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -32,6 +34,11 @@ DOMAINS = ["clean", "toxic", "poor"]
 #: Shares of a mix that is nearly free of toxic and poor text.
 WEIGHTS = {"clean": 0.97, "toxic": 0.01, "poor": 0.02}
 
+#: The classifier's probabilities are raised to this power. It is a little unsure
+#: of every text, and over a whole corpus of clean texts these doubts would
+#: add up to more toxic and poor text than there is.
+SHARPNESS = 4
+
 NO_WORDS = r"[\x20\x09-\x0D]+"
 
 
@@ -65,9 +72,11 @@ def with_domains(docs: DataFrame, model: PipelineModel | None, n: int) -> DataFr
         words = F.size(F.filter(F.split("_text", NO_WORDS), lambda w: w != ""))
         return docs.select("*", words.alias("_tokens"), F.array(*[F.lit(1 / n)] * n).alias("_p")).drop("_text")
     # Domains after the last one in the labelled rows have no probability.
-    known = vector_to_array("_domains")
-    padded = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.coalesce(F.try_element_at(known, i), F.lit(0.0)))
-    return (model.transform(docs).withColumn("_tokens", F.size("_words")).withColumn("_p", padded)
+    padded = F.array(*[F.coalesce(F.get("_p", F.lit(i)), F.lit(0.0)) for i in range(n)])
+    powers = F.transform("_p", lambda p: F.pow(p, F.lit(SHARPNESS)))
+    sharp = F.transform("_p", lambda p: p / F.col("_sum"))
+    return (model.transform(docs).withColumn("_tokens", F.size("_words")).withColumn("_p", vector_to_array("_domains"))
+            .withColumn("_p", powers).withColumn("_sum", F.reduce("_p", F.lit(0.0), lambda a, b: a + b)).withColumn("_p", sharp).withColumn("_p", padded).drop("_sum")
             .drop("_text", "_words", "_found", "_domains", "rawPrediction", "prediction"))
 
 
@@ -79,27 +88,37 @@ def rate(steps: list[np.ndarray]) -> Column:
     return out
 
 
-def fit_rates(docs: DataFrame, weights: list[float], rounds: int = 20, tolerance: float = 1e-3) -> list[np.ndarray]:
+def fit_rates(docs: DataFrame, weights: list[float], rounds: int = 50, tolerance: float = 1e-3) -> list[np.ndarray]:
     """Gradient steps to rates whose expected tokens per domain match
     ``weights``, in a mix that uses all of the first domain that has both a
     weight and tokens. A domain with fewer tokens than its share keeps them.
 
     ``docs`` has ``_tokens`` and ``_p``. The gradient is scaled by the domains'
-    second moments, which makes the first step exact but for the bound at 0
-    and keeps later ones from overshooting.
+    second moments over documents whose rate is above 0, as only these can
+    give way. That makes a step exact but for documents that reach 0 in it.
+    Targets that can't be met, within ``tolerance`` of all tokens, give a
+    warning.
     """
     n, target = len(weights), np.array(weights) / sum(weights)
     p = [F.col("_p")[k] for k in range(n)]
-    sums = docs.agg(*[F.sum(F.col("_tokens") * x) for x in p], *[F.sum(F.col("_tokens") * x * y) for x in p for y in p]).first()
-    sums = np.array([x or 0.0 for x in sums])
-    held, inverse = sums[:n], np.linalg.pinv(sums[n:].reshape(n, n), rcond=1e-9)
+
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        rated = docs.select("_tokens", "_p", rate(steps).alias("_rate"))
+        free = F.when(F.col("_rate") > 0, F.col("_tokens")).otherwise(0)
+        sums = rated.agg(*[F.sum(F.col("_tokens") * F.col("_rate") * x) for x in p], *[F.sum(free * x * y) for x in p for y in p]).first()
+        sums = np.array([x or 0.0 for x in sums])
+        return sums[:n], sums[n:].reshape(n, n)
+
+    held, moments = totals([])
     present = np.flatnonzero((target > 0) & (held > 0))
     wanted = np.minimum(held, target * held[present[0]] / target[present[0]]) if len(present) else np.zeros(n)
     steps: list[np.ndarray] = []
-    while len(steps) < rounds and np.abs(held - wanted).max() > tolerance * max(wanted.sum(), 1):
-        steps.append(inverse @ (held - wanted))
-        rated = docs.select("_tokens", "_p", rate(steps).alias("_rate"))
-        held = np.array(rated.agg(*[F.sum(F.col("_tokens") * F.col("_rate") * x) for x in p]).first())
+    while np.abs(held - wanted).max() > tolerance * max(wanted.sum(), 1):
+        if len(steps) == rounds:
+            warnings.warn(f"the mix misses its targets after {rounds} rounds: {held.round()} tokens instead of {wanted.round()}")
+            break
+        steps.append(np.linalg.pinv(moments, rcond=1e-9) @ (held - wanted))
+        held, moments = totals(steps)
     return steps
 
 

@@ -1,9 +1,11 @@
 import random
+import warnings
 
 import numpy as np
+import pytest
 
 from spindle.llm.licences import NOTICES, known_licences, scan_licences
-from spindle.llm.mixing import DOMAINS, fit_mix, mix, rate
+from spindle.llm.mixing import DOMAINS, fit_mix, fit_rates, mix, rate
 from spindle.llm.preferences import format_preferences
 
 
@@ -33,6 +35,20 @@ def test_expected_tokens_match_targets(spark, texts):
     assert np.mean([held_out[i] == {2: 1, 3: 2}.get(i % 4, 0) for i in held_out]) > 0.9
 
 
+def test_unsure_clean_text_and_missed_targets(spark):
+    # Clean texts that each look a little toxic, as many as are surely toxic.
+    rows = [(10, [1 - 0.001 * (i % 9), 0.001 * (i % 9), 0.0]) for i in range(900)] + [(10, [0.0, 1.0, 0.0])] * 100
+    docs = spark.createDataFrame(rows, "_tokens int, _p array<double>")
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        steps = fit_rates(docs, [0.97, 0.03, 0.0])
+    totals = np.array([sum(t * r * p[k] for t, p, r in docs.select("_tokens", "_p", rate(steps)).collect()) for k in range(3)])
+    assert np.allclose(totals / totals.sum(), [0.97, 0.03, 0], atol=2e-3)
+    assert docs.where(rate(steps) > 0.9).count() == 900
+    with pytest.warns(UserWarning, match="misses its targets"):
+        fit_rates(docs, [0.97, 0.03, 0.0], rounds=0)
+
+
 def test_mix_repeats_and_drops_whole_rows(spark, texts):
     docs, labels = labelled_corpus(spark, texts)
     out = mix(docs, labels, {"clean": 0.98, "toxic": 0.01, "poor": 0.01})
