@@ -159,7 +159,9 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
              .select(F.regexp_extract("path", "[^/]+$", 0).alias("name"), "content"))
     # One row per file: its share of the running total.
     total = F.conv(F.hex(F.expr(f"substring(content, -{len(SEPARATOR) + 8}, 8)")), 16, 10).cast("long")
-    earlier = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark pads part numbers to five digits only, so names don't sort as text.
+    part = F.regexp_extract("name", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(part, "name").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (files.select("name", total.alias("total"))
               .select("name", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first")))
     return files.join(F.broadcast(firsts), "name").select("name", "first", "content").mapInArrow(

@@ -91,3 +91,14 @@ def test_empty_table(spark, texts, tokenizer, tmp_path):
     assert read_token_files(spark, str(tmp_path / "ids")).count() == 0
     codec = BytePairCodec([bytes([i]) for i in range(256)])
     assert encode_and_decode(texts([]), codec).count() == 0
+
+
+def test_files_past_part_99999_stay_in_order(spark, texts, tokenizer, tmp_path):
+    write_token_files(texts([(i, "some words " * i) for i in range(40)]), str(tmp_path / "few"), tokenizer, file_text_bytes=2000)
+    files = sorted((tmp_path / "few").glob("part-*"))
+    assert len(files) > 3
+    (tmp_path / "many").mkdir()
+    for number, file in enumerate(files, 99_998):
+        (tmp_path / "many" / f"part-{number:05}-x.txt").write_bytes(file.read_bytes())
+    few, many = (sorted(map(tuple, read_token_files(spark, str(tmp_path / name)).collect())) for name in ("few", "many"))
+    assert few == many
