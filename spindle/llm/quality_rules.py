@@ -203,9 +203,9 @@ def apply_quality_rules(docs: DataFrame, trees: Trees) -> DataFrame:
     def verdict(x, found):
         failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"])
         score = trees.score(x)
-        return {"base_failed": failed, "score": score, "kept": ~failed & (score >= 0)}
+        return {"base_failed": failed, "kept": ~failed & (score >= 0), "score": score}
 
-    return described(docs.select("doc_id", "text"), "base_failed boolean, score double, kept boolean", verdict)
+    return described(docs.select("doc_id", "text"), "base_failed boolean, kept boolean, score double", verdict)
 
 
 def run_quality_rules(spark: SparkSession, table_dir: str) -> DataFrame:
