@@ -215,9 +215,9 @@ def jaccard_components(docs: DataFrame, width: int = WORDS, percent: int = PERCE
     """
     levels = frequency_levels(docs, width)
     texts = saved(describe_sets(docs, width, levels), "gram-sets")
-    members = F.count("*").over(Window.partitionBy("gram"))
-    shared = saved(first_grams(docs, width, percent, levels).withColumn("members", members)
-                   .where("members > 1").drop("members").distinct(), "shared-grams")
+    firsts = saved(first_grams(docs, width, percent, levels), "first-grams")
+    several = firsts.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1")
+    shared = saved(firsts.join(several, "gram", "left_semi").distinct(), "shared-grams")
     # An original shares more of its grams than its changed copies do, and is
     # similar to more of them than they are to each other: it comes first.
     central = shared.groupBy("node").agg((-F.count("*") / F.first("n")).alias("rank"))
@@ -271,11 +271,14 @@ def run_jaccard_components(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the document
-    with the smallest id stays. Rows with equal ids count as copies of one
-    document; rows with a null id all stay."""
-    groups = saved(jaccard_components(docs), "groups")
-    leave = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(leave.unionByName(repeated).distinct(), "doc_id", "left_anti")
-    again = docs.join(repeated.join(leave, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(docs.columns)
+    with the smallest id stays. Rows with equal ids and texts count as one
+    document, those with other texts don't; rows with a null id all stay."""
+    # Ids of which each belongs to one text, in the order of the given ids.
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = saved(jaccard_components(docs.select(key.alias("doc_id"), "text")), "groups").where("doc_id is not null")
+    leave = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    repeated = groups.groupBy(F.col("doc_id").alias("_key")).count().where("count > 1").select("_key")
+    docs, columns = docs.withColumn("_key", key), docs.columns
+    once = docs.join(leave.unionByName(repeated).distinct(), "_key", "left_anti")
+    again = docs.join(repeated.join(leave, "_key", "left_anti"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(again).select(columns)

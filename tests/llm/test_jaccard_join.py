@@ -2,7 +2,7 @@ import random
 import re
 
 from spindle.llm.components import components
-from spindle.llm.jaccard_join import jaccard_components
+from spindle.llm.jaccard_join import jaccard_components, one_per_group
 
 
 def shingle_set(text):
@@ -58,3 +58,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 200)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 160), 100)}
+
+
+def test_equal_ids_with_other_texts_are_no_copies(texts):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    rows = [(2, a), (5, a), (5, b), (7, b), (7, b), (9, None), (9, None), (None, a)]
+    kept = one_per_group(texts(rows))
+    assert kept.columns == ["doc_id", "text", "start"]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, a), (5, b), (9, None), (None, a)], key=str)
