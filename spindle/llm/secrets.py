@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spindle.llm.storage import saved
 from spindle.sources.readers import read_table
 
 #: Code points within which parts belong together.
@@ -106,7 +107,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     A null text counts as empty. Matches of one kind don't overlap; those of
     different kinds can. Equal rows give equal rows.
     """
-    found = parts(docs)
+    found = saved(parts(docs), "secret-parts")  # used three times, found once
     strong = found.where(F.col("kind").isin([i for i, k in enumerate(KINDS) if not k.weak]))
     spans = (strong.unionByName(linked(found, scope)).groupBy("key")
              .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
