@@ -145,19 +145,18 @@ def _tmax(spark, table_dir):
 
 def trained_model_path(spark: SparkSession, table_dir: str, use_yesterday: bool = True,
                        seed: int = 42, held_out_stations: bool = False,
-                       model_path: str | None = None) -> tuple[str, DataFrame]:
+                       model_path: str | None = None, anew: bool = False) -> tuple[str, DataFrame]:
     """Train and save a forecast model; returns (path, validation metrics).
 
-    Without ``model_path`` the model goes to a fresh folder and is trained
-    once per session and state of the input files, so the scoring jobs reuse
-    it. With
-    ``held_out_stations`` a quarter of the stations is kept out of
+    Without ``model_path`` the model goes to a fresh folder, and later calls
+    in the session reuse it while the input files stay the same, unless they
+    ask for one trained ``anew``. With ``held_out_stations`` a quarter of the stations is kept out of
     training entirely.
     """
     tmax = _tmax(spark, table_dir)
     key = (spark.sparkContext.applicationId, file_state(tmax), use_yesterday, seed, held_out_stations)
     schema = "r2 DOUBLE, rmse DOUBLE"
-    if model_path is None and key in _TRAINED:
+    if model_path is None and not anew and key in _TRAINED:
         path, *scores = _TRAINED[key]
         return path, spark.createDataFrame([tuple(scores)], schema)
     if held_out_stations:
@@ -174,13 +173,13 @@ def trained_model_path(spark: SparkSession, table_dir: str, use_yesterday: bool
 def run_train_forecast(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit with yesterday's value, save to ``model_path`` (or a fresh
     folder), and report validation r2/rmse."""
-    return trained_model_path(spark, table_dir, True, model_path=model_path)[1]
+    return trained_model_path(spark, table_dir, True, model_path=model_path, anew=True)[1]
 
 
 def run_train_forecast_today_only(spark: SparkSession, table_dir: str,
                                   model_path: str | None = None) -> DataFrame:
     """Fit without yesterday's value, save, and report validation r2/rmse."""
-    return trained_model_path(spark, table_dir, False, model_path=model_path)[1]
+    return trained_model_path(spark, table_dir, False, model_path=model_path, anew=True)[1]
 
 
 def run_evaluate_forecast(spark: SparkSession, table_dir: str, seed: int = 42) -> DataFrame:
