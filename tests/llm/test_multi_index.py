@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from spindle.llm.multi_index import cells_by_distance, nearest
+from spindle.llm.multi_index import cells_by_distance, nearest, search_depth
 
 
 def table(spark, rows):
@@ -29,7 +30,7 @@ def found(df):
 def test_cells_come_in_order_of_distance():
     pick = np.random.default_rng(1)
     a, b = pick.random(7), pick.random(5)
-    cells, last = cells_by_distance(a, b, np.ones(35, int), 20)
+    cells, last = cells_by_distance(a, b, [1] * 35, 20)
     order = np.argsort((a[:, None] + b).ravel())
     assert cells == order[:20].tolist() and last == (a[:, None] + b).ravel()[order[19]]
 
@@ -55,3 +56,21 @@ def test_recall_on_a_large_table_with_many_equal_vectors(spark):
     got, best = found(nearest(table(spark, rows), table(spark, queries), k=20)), brute_force(rows, queries, 20)
     recall = np.mean([len(set(got[i]) & set(best[i])) / 20 for i in best])
     assert recall >= 0.9
+
+
+def test_search_depth_counts_the_vectors_before_the_wanted_cells():
+    first, second = np.array([[0.0, 10.0]]), np.array([[0.0, 1.0]])
+    counts = np.array([5, 7, 0, 9])  # in the order of distance for this query
+    assert search_depth(first, second, [[0, 0, 1, 3]], counts, 1.0) == 13
+    assert search_depth(first, second, [[0, 0, 1, 3]], counts, 0.5) == 6
+    assert search_depth(first, second, [[0, 0, 1, 3]], counts, 0.3) == 1
+
+
+@pytest.mark.parametrize("spread", [0.1, 3.0])
+def test_recall_for_well_clustered_and_for_directionless_vectors(spark, spread):
+    pick = np.random.default_rng(4)
+    x = pick.normal(size=(40, 16))[pick.integers(0, 40, 6_000)] + spread * pick.normal(size=(6_000, 16))
+    rows = list(enumerate((x / np.linalg.norm(x, axis=1)[:, None]).tolist()))
+    queries = rows[::50]
+    got, best = found(nearest(table(spark, rows), table(spark, queries), k=10, least=100)), brute_force(rows, queries, 10)
+    assert np.mean([len(set(got[i]) & set(best[i])) / 10 for i in best]) >= 0.9
