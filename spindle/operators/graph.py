@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.functions.text import WHITESPACE_CLASS
-from spindle.operators.relational import broadcast_when_small, union_keep_min
+from spindle.operators.relational import broadcast_when_small, join_small, union_keep_min
 from spindle.session import computed_once
 
 KNOWN_SCHEMA = T.StructType([
@@ -220,3 +220,30 @@ def follow_links(links: DataFrame) -> DataFrame:
             break
     circles = going.select("node", F.lit(None).cast("string").alias("up"), F.lit(None).cast("int").alias("steps"))
     return reduce(DataFrame.unionByName, [*(d.drop("ends") for d in done), circles]).withColumnRenamed("up", "root")
+
+
+def link_components(lines: DataFrame) -> DataFrame:
+    """The separate parts of a graph whose links lead both ways: (node,
+    component, size) for every node, where ``component`` is the smallest id of
+    its part.
+
+    Links point from the greater id to the smaller. Each round hangs the ends
+    of a node's links on the smallest id next to it, first for its greater
+    neighbours, then for its smaller ones, until every node hangs on the
+    smallest of its part. Rounds grow with the logarithm of the longest chain.
+    """
+    edges = adjacency_to_edges(lines)
+    nodes = adjacency_heads(lines).union(edges.select("dst")).distinct()
+    links = computed_once(edges.where("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("up")).distinct())
+    state, last = None, ()
+    while state != last:
+        beside = links.union(links.select("up", "node")).groupBy("node").agg(F.min("up").alias("least"))
+        beside = beside.select(F.col("node").alias("up"), F.least("node", "least").alias("least"))
+        links = computed_once(join_small(links, beside, "up").select("node", F.col("least").alias("up")).distinct())
+        below = links.groupBy("node").agg(F.min("up").alias("least"))
+        ends = join_small(links, below, "node").select(F.explode(F.array("node", "up")).alias("node"), F.col("least").alias("up"))
+        links = computed_once(ends.where("node != up").distinct())
+        last, state = state, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)"))).first())
+    found = computed_once(nodes.join(links, "node", "left").select("node", F.coalesce("up", "node").alias("component")))
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return join_small(found, sizes, "component").select("node", "component", "size")

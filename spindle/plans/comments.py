@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from spindle.operators.graph import follow_links
 from spindle.operators.relational import join_group_max, join_in_slices
+from spindle.schemas import COMMENTS
 from spindle.session import computed_once, output_dir
 from spindle.sources.readers import read_json, read_table
 from spindle.sources.writers import write_csv, write_split
@@ -220,3 +221,46 @@ SELECT subreddit, count(*) AS n_rows, count(score) AS n_scored, sum(score)::BIGI
        min(score) AS min_score, max(score) AS max_score
 FROM comments GROUP BY subreddit
 """
+
+
+TIME_TEXT = r"^[0-9]{1,10}\z"
+
+
+def load_comments(spark: SparkSession, raw: str, out: str) -> DataFrame:
+    """Load raw JSON lines into a typed table that holds the latest version of
+    each comment, and return it.
+
+    Comments are fetched again as they change. The version fetched last
+    counts; ties go to the greatest score, then body and the other texts, so
+    that the order of the lines changes nothing. Lines that are no JSON, or
+    whose ``created_utc`` is no time, are set aside unchanged in
+    ``out``/malformed; the table is ``out``/comments.
+    """
+    versions = ["retrieved_on", "score", "body", "author", "subreddit", "edited", "created_utc"]
+    schema = T.StructType([COMMENTS[c] for c in ["id", *versions]])
+    lines = spark.read.option("lineSep", "\n").text(raw).select("value", F.from_json("value", schema).alias("row"))
+    good = F.coalesce(F.col("row.created_utc").rlike(TIME_TEXT), F.lit(False))
+    lines.where(~good).select("value").write.text(f"{out}/malformed")
+
+    def time(column):
+        text = F.when(F.col(column).rlike(TIME_TEXT), F.col(column))
+        return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=text.cast("decimal(18,6)"))
+
+    latest = lines.where(good).select("row.*").groupBy("id").agg(F.max(F.struct(*versions)).alias("row")).select("id", "row.*")
+    latest.select("id", "subreddit", "author", "body", "score", time("created_utc").alias("created"),
+                  time("edited").alias("edited"), "retrieved_on").write.parquet(f"{out}/comments")
+    return spark.read.parquet(f"{out}/comments")
+
+
+def run_load_comments(spark: SparkSession, raw: str, out: str | None = None) -> DataFrame:
+    return load_comments(spark, raw, out or output_dir(spark, "load_comments"))
+
+
+LOAD_COMMENTS_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, score DESC NULLS LAST, body DESC NULLS LAST,
+             author DESC NULLS LAST, subreddit DESC NULLS LAST, edited DESC NULLS LAST, created_utc DESC) AS place
+           FROM comments WHERE regexp_full_match(created_utc, '[0-9]{1,10}'))
+SELECT id, subreddit, author, body, score, make_timestamp(created_utc::BIGINT * 1000000) AS created,
+       CASE WHEN regexp_full_match(edited, '[0-9]{1,10}') THEN make_timestamp(try_cast(edited AS BIGINT) * 1000000) END AS edited, retrieved_on
+FROM r WHERE place = 1
+"""

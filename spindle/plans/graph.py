@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators.graph import (adjacency_heads, adjacency_to_edges,
-                                     breadth_first, page_rank, walk_back)
+                                     breadth_first, link_components, page_rank, walk_back)
 from spindle.session import output_dir
 from spindle.sources.readers import read_table
 
@@ -122,6 +122,12 @@ def run_page_rank(spark: SparkSession, table_dir: str) -> DataFrame:
     return page_rank(_lines(spark, table_dir))
 
 
+def run_link_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(node, component, size): which nodes hang together, whatever the
+    direction of their links."""
+    return link_components(_lines(spark, table_dir))
+
+
 _EDGES_CTE = r"""
 heads AS (
   SELECT regexp_replace(substr(line, 1, strpos(line, ':') - 1),

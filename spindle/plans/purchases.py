@@ -135,6 +135,34 @@ def spend_by_amenity_type(purchases: DataFrame, amenities: DataFrame) -> DataFra
         F.sum("amount").alias("total_amount"))
 
 
+def spend_report(purchases: DataFrame, customers: DataFrame, amenities: DataFrame) -> DataFrame:
+    """Purchases, distinct customers and spend by province and amenity type,
+    with subtotals for each province, each type and everything.
+
+    ``all_provinces`` and ``all_types`` mark the subtotals, as a NULL province
+    also stands for customers without one. A customer's purchases at a place
+    are added up before the joins.
+    """
+    spent = purchases.groupBy("custid", "amenid").agg(F.count("*").alias("n"), F.sum("amount").alias("spent"))
+    rows = spent.join(customers.select("custid", "province"), "custid").join(amenities.select("amenid", "amenity"), "amenid")
+    return rows.cube("province", "amenity").agg(
+        (F.grouping("province") == 1).alias("all_provinces"), (F.grouping("amenity") == 1).alias("all_types"),
+        F.sum("n").alias("purchases"), F.countDistinct("custid").alias("customers"),
+        F.sum("spent").cast("decimal(17,2)").alias("total_amount"))
+
+
+def run_spend_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spend_report(*(read_table(spark, table_dir, name) for name in ("purchases", "customers", "amenities")))
+
+
+SPEND_REPORT_SQL = """
+SELECT province, amenity, grouping(province) = 1 AS all_provinces, grouping(amenity) = 1 AS all_types,
+       count(*) AS purchases, count(DISTINCT custid) AS customers, sum(amount)::DECIMAL(17,2) AS total_amount
+FROM purchases JOIN customers USING (custid) JOIN amenities USING (amenid)
+GROUP BY CUBE (province, amenity) HAVING count(*) > 0
+"""
+
+
 def purchases_per_customer(purchases: DataFrame) -> DataFrame:
     """Purchases, total spend and first and last date per customer."""
     return purchases.groupBy("custid").agg(

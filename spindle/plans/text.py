@@ -7,12 +7,12 @@ shuffle; the final sort is a range-partitioned total order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.functions.text import WHITESPACE_RUN, WORD_SEPARATOR_RUN, explode_tokens
-from spindle.session import output_dir
+from spindle.session import computed_once, output_dir
 from spindle.sources.readers import read_table, spread_input
 from spindle.sources.writers import write_text
 
@@ -87,3 +87,37 @@ FROM (SELECT unnest(regexp_split_to_array(body, '{_SEP}+')) AS word FROM comment
 WHERE word <> ''
 GROUP BY 1
 """
+
+
+def forum_keywords(comments: DataFrame, top: int = 10) -> DataFrame:
+    """(subreddit, rank, word, n, forums, score): the words that set a forum's
+    comments apart: used often there, and in few of the other forums.
+
+    ``score`` is the number of uses times the logarithm of all forums over
+    those using the word. Deleted and removed comments don't count.
+    """
+    said = comments.where("subreddit is not null and body not in ('[deleted]', '[removed]')")
+    words = said.select("subreddit", F.explode(F.split("body", WORD_SEPARATOR_RUN)).alias("word")).where("word != ''")
+    uses = computed_once(words.groupBy("subreddit", F.lower("word").alias("word")).agg(F.count("*").alias("n")))
+    all_forums = uses.select("subreddit").distinct().count()
+    spread = uses.groupBy("word").agg(F.count("*").alias("forums")).where(F.col("forums") < all_forums)
+    scored = uses.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(all_forums) / F.col("forums")))
+    order = Window.partitionBy("subreddit").orderBy(F.desc(F.round("score", 6)), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("subreddit", "rank", "word", "n", "forums", "score"))
+
+
+def run_forum_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
+    return forum_keywords(read_table(spark, table_dir, "comments").select("subreddit", "body"))
+
+
+FORUM_KEYWORDS_SQL = rf"""
+WITH w AS (SELECT subreddit, unnest(regexp_split_to_array(body, '{_SEP}+')) AS word FROM comments
+           WHERE subreddit IS NOT NULL AND body NOT IN ('[deleted]', '[removed]')),
+u AS (SELECT subreddit, lower(word) AS word, count(*) AS n FROM w WHERE word <> '' GROUP BY 1, 2),
+f AS (SELECT word, count(*) AS forums FROM u GROUP BY 1),
+s AS (SELECT *, n * ln((SELECT count(DISTINCT subreddit) FROM u) / forums) AS score FROM u JOIN f USING (word)
+      WHERE forums < (SELECT count(DISTINCT subreddit) FROM u))
+SELECT subreddit, (row_number() OVER (PARTITION BY subreddit ORDER BY round(score, 6) DESC, word))::INTEGER AS rank, word, n, forums, score
+FROM s QUALIFY rank <= 10
+"""

@@ -7,7 +7,7 @@ into the Parquet/CSV reader together with the column choice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,3 +167,34 @@ m AS (SELECT date, max(range) AS r FROM p GROUP BY date)
 SELECT DISTINCT p.date, p.station, p.range FROM p JOIN m ON p.date = m.date AND p.range = m.r
 ORDER BY 1, 2
 """
+
+
+def fill_tmax_gaps(tmax: DataFrame) -> DataFrame:
+    """(station, date, tmax, filled): a maximum for every day from a station's
+    first to its last.
+
+    Days without a finite value lie on the straight line between the nearest
+    days that have one. Of several values for a day the greatest counts. A
+    station's days are sorted in one task; they are bounded by the calendar.
+    """
+    value = F.col("tmax").cast("double")
+    days = (tmax.where(~F.isnan(value) & (F.abs(value) < float("inf")))
+            .groupBy("station", "date").agg(F.max(value).alias("value")))
+    order = Window.partitionBy("station").orderBy("date")
+    spans = days.select("*", F.lead("date").over(order).alias("next"), F.lead("value").over(order).alias("to"))
+    spans = spans.withColumn("length", F.coalesce(F.datediff("next", "date"), F.lit(1)))
+    step = F.when(F.col("day") == 0, F.col("value")).otherwise(F.col("value") + (F.col("to") - F.col("value")) * F.col("day") / F.col("length"))
+    return (spans.withColumn("day", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+            .select("station", F.date_add("date", F.col("day")).alias("date"), F.round(step, 6).alias("tmax"), (F.col("day") > 0).alias("filled")))
+
+
+def run_fill_tmax_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    return fill_tmax_gaps(read_table(spark, table_dir, "tmax").select("station", "date", "tmax"))
+
+
+FILL_TMAX_GAPS_SQL = """
+WITH d AS (SELECT station, date, max(tmax)::DOUBLE AS v FROM tmax WHERE isfinite(tmax) GROUP BY ALL),
+s AS (SELECT *, lead(date) OVER w AS next, lead(v) OVER w AS upto FROM d WINDOW w AS (PARTITION BY station ORDER BY date)),
+g AS (SELECT *, unnest(range(coalesce(next - date, 1))) AS i FROM s)
+SELECT station, date + i::INTEGER AS date, round(CASE WHEN i = 0 THEN v ELSE v + (upto - v) * i / (next - date) END, 6) AS tmax, i > 0 AS filled FROM g
+"""

@@ -70,6 +70,20 @@ def point_regression(points: DataFrame) -> DataFrame:
                                        *linear_fit_columns(F.col("x"), F.col("y")))
 
 
+def minute_traffic(messages: DataFrame) -> DataFrame:
+    """Per topic and clock minute: messages, and those without a valid point.
+
+    Copies of a message count once, however late they arrive, so the state
+    keeps the place of every message in its topic.
+    """
+    fields = F.split(F.col("value").cast("string"), " ", -1)
+    valid = _number(F.get(fields, 0)).isNotNull() & _number(F.get(fields, 1)).isNotNull()
+    once = messages.select("topic", "partition", "offset", "timestamp", valid.alias("valid")).dropDuplicates(["topic", "partition", "offset"])
+    minute = F.date_trunc("minute", "timestamp").cast("timestamp_ntz")
+    return once.groupBy("topic", minute.alias("minute")).agg(
+        F.count("*").alias("messages"), F.count_if(~F.col("valid")).alias("malformed"))
+
+
 def emit_updates(result: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None, timeout: float | None = None):
     """Run a streaming aggregation in update mode, appending each batch's
@@ -157,3 +171,21 @@ STREAMING_REGRESSION_SQL = f"""
 SELECT topic, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
 FROM ({_POINTS}) GROUP BY topic
 """
+
+
+def run_streaming_minute_traffic(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Messages and malformed messages per topic and minute of the stream."""
+    base = out or output_dir(spark, "streaming_minute_traffic")
+    result = minute_traffic(read_point_stream(spark, table_stream_path(table_dir, "messages")))
+    emit_updates(result, f"{base}/updates", f"{base}/checkpoint")
+    return latest_results(spark, f"{base}/updates", ["topic", "minute"], result.schema)
+
+
+STREAMING_MINUTE_TRAFFIC_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", timestamp, string_split(decode(value), ' ') AS f FROM messages),
+n AS (SELECT *, list_transform([f[1], f[2]], lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(TRY_CAST(x AS DOUBLE))) AS ok FROM m)
+SELECT topic, date_trunc('minute', timestamp)::TIMESTAMP AS minute, count(*) AS messages,
+       count(*) FILTER (NOT (coalesce(ok[1], false) AND coalesce(ok[2], false))) AS malformed
+FROM n GROUP BY 1, 2
+"""
