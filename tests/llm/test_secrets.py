@@ -28,6 +28,13 @@ def test_plain_secrets_equal_brute_force(texts):
     assert sorted(map(tuple, got), key=str) == sorted(((i, expected(t)) for i, t in rows), key=str)
 
 
+def test_assignments_match_either_case_of_every_letter(texts):
+    rows = ["\u017fecret=abcdef", "TO\u212aEN: abcdef", "ap\u0130key = abcdef", "token=abc\u0131\u017f\u212a.", "token=abcd\u00e9f"]
+    got = find_secrets(texts(list(enumerate(rows)))).select("doc_id", listed(F.col("spans"))).collect()
+    assert sorted(map(tuple, got)) == [(i, expected(t)) for i, t in enumerate(rows)]
+    assert dict(map(tuple, got)) == {0: "assign:0:13", 1: "assign:0:13", 2: "assign:0:15", 3: "assign:0:13", 4: ""}
+
+
 def test_weak_parts_need_a_complementary_part_nearby(texts):
     mixed = "Qx7" * 12
     far = " word" * 60
