@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spindle.ml.metrics import binary_auc, regression_metrics
 from spindle.ml.split import split_sides, train_validation_split
-from spindle.ml.trees import binarize, fit_gbt_classifier
+from spindle.ml.trees import binarize, fit_gbt_classifier, keep_for_training
 from spindle.session import output_dir
 from spindle.sources.readers import file_state, read_table
 
@@ -68,7 +68,7 @@ def train_forecast(tmax: DataFrame, use_yesterday: bool = True, seed: int = 42,
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
     gbt = GBTRegressor(featuresCol="features", labelCol="tmax", maxIter=max_iter,
                        maxDepth=max_depth, seed=seed)
-    train = train.persist()
+    train = keep_for_training(train)
     fitted = Pipeline(stages=[assembler, gbt]).fit(train)
     train.unpersist()
     model = PipelineModel(stages=[sql] + fitted.stages)

@@ -15,6 +15,15 @@ def binarize(df: DataFrame, column: str, threshold: float, out: str) -> DataFram
     return Binarizer(threshold=threshold, inputCol=column, outputCol=out).transform(df)
 
 
+def keep_for_training(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` in memory, in no more parts than the cluster has cores.
+
+    Training runs over all parts a thousand times or more, and every part
+    reports to the driver each time.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 def fit_gbt_regressor(df: DataFrame, features: list[str], label: str, max_iter: int = 100,
                       max_depth: int = 5, seed: int = 42) -> PipelineModel:
     """Assemble ``features`` and fit boosted regression trees on ``label``."""

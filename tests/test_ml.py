@@ -128,6 +128,15 @@ def test_tree_models_on_generated_boxes(spark):
     assert binary_auc(clf.transform(test), "positive") > 0.95
 
 
+def test_training_rows_are_kept_in_few_parts(spark):
+    from spindle.ml.trees import keep_for_training
+    cores = spark.sparkContext.defaultParallelism
+    many = keep_for_training(spark.range(0, 1000, 1, 5 * cores))
+    assert many.rdd.getNumPartitions() == cores and many.storageLevel.useMemory
+    assert sorted(r.id for r in many.collect()) == list(range(1000))
+    assert keep_for_training(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == 1
+
+
 def test_nested_json_reader_skips_malformed(spark, tmp_path):
     from spindle.sources.readers import read_amenities_json
     # made-up amenity records, one of them deliberately broken
