@@ -128,7 +128,8 @@ def warm_day_classifier(tmax: DataFrame, threshold: float = 20.0, seed: int = 42
     area under the ROC curve on the quarter of the pairs left out."""
     pairs = complete(feature_stage(True).transform(tmax), WITH_YESTERDAY).withColumn("tmax", F.col("tmax").cast("double"))
     train, validation = train_validation_split(binarize(pairs, "tmax", threshold, "warm"), seed)
-    model = fit_gbt_classifier(train.persist(), WITH_YESTERDAY, "warm", max_iter=max_iter, seed=seed)
+    train = keep_for_training(train)
+    model = fit_gbt_classifier(train, WITH_YESTERDAY, "warm", max_iter=max_iter, seed=seed)
     train.unpersist()
     return binary_auc(model.transform(validation), "warm")
 
