@@ -80,6 +80,13 @@ def test_related_amenities(spark):
     assert got == [("here", "there", 5, 0.625), ("there", "here", 5, 0.625)]
 
 
+def test_amenities_are_paired_by_number(spark):
+    visits = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 1), ("b", 3), ("c", 3)], "custid STRING, number LONG")
+    shared = amenities.shared_customers(visits)
+    assert shared.dtypes == [("here", "bigint"), ("there", "bigint"), ("shared", "bigint")]
+    assert sorted(map(tuple, shared.collect())) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
+
+
 def test_keywords_leave_out_words_of_every_forum(spark):
     rows = [("a", "Tea tea, the POT"), ("a", "[deleted]"), ("b", "the pot"), ("b", None), (None, "tea"), ("c", "the"), ("d", "[removed]")]
     got = text.forum_keywords(spark.createDataFrame(rows, "subreddit STRING, body STRING")).collect()
