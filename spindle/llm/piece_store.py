@@ -9,6 +9,9 @@ import numpy as np
 from spindle.llm.pieces import pieces
 from spindle.llm.text_arrays import Chunk, span_hashes
 
+# What a tokenizer returns for a piece takes a hundred times its ids' memory.
+MERGED_AT_ONCE = 2000
+
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``flat[start:start + length]``, one after the other."""
@@ -27,20 +30,23 @@ class PieceStore:
 
     def clear(self) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
+        self.starts = np.empty(0, np.int32)
+        self.lengths = np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
 
-    def add(self, keys: np.ndarray, found: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        starts = np.cumsum(lengths) - lengths + len(self.ids)
-        new = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        self.ids = np.concatenate((self.ids, new))
-        keys = np.concatenate((self.keys, keys))
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.starts = np.concatenate((self.starts, starts))[order]
-        self.lengths = np.concatenate((self.lengths, lengths))[order]
+    def add(self, keys: np.ndarray, data: bytes, spans: list[tuple[int, int]]) -> None:
+        """Merge new pieces, given by ascending keys and their spans in ``data``."""
+        lengths, ids = np.empty(len(keys), np.int32), [self.ids]
+        for low in range(0, len(keys), MERGED_AT_ONCE):
+            part = slice(low, low + MERGED_AT_ONCE)
+            found = self.merge([data[a:b] for a, b in spans[part]], keys[part])
+            lengths[part] = np.fromiter(map(len, found), np.int32, len(found))
+            ids.append(np.fromiter((i for one in found for i in one), np.uint32, int(lengths[part].sum())))
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, np.cumsum(lengths) - lengths + len(self.ids))
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.concatenate(ids)
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk's texts, and the offset of each text in them."""
@@ -54,9 +60,8 @@ class PieceStore:
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
         if new.any():
-            data = chunk.data.tobytes()
-            a, b = spans.starts[first[new]].tolist(), spans.ends[first[new]].tolist()
-            self.add(keys[new], self.merge([data[i:j] for i, j in zip(a, b)], keys[new]))
+            found = first[new]
+            self.add(keys[new], chunk.data.tobytes(), list(zip(spans.starts[found].tolist(), spans.ends[found].tolist())))
             at = np.searchsorted(self.keys, keys)
         starts, lengths = self.starts[at][which], self.lengths[at][which]
         ends = np.concatenate(([0], np.cumsum(lengths)))

@@ -26,7 +26,7 @@ def classes() -> np.ndarray:
     """The class of every Unicode code point."""
     table = np.zeros(0x110000, np.uint8)
     for low, high in ((0, 0xD800), (0xE000, 0x110000)):  # all but surrogates
-        text = "".join(map(chr, range(low, high)))
+        text = np.arange(low, high, dtype="<u4").tobytes().decode("utf-32-le")
         for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
             for found in regex.finditer(pattern, text):
                 table[low + found.start():low + found.end()] = kind

@@ -2,16 +2,20 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
 from tokenizers import Tokenizer
 
 from spindle.llm.byte_pairs import RANK_FILE, BytePairCodec, PerfectHash, encode_and_decode
-from spindle.llm.text_arrays import mix
+from spindle.llm.piece_store import MERGED_AT_ONCE, PieceStore
+from spindle.llm.pieces import classes
+from spindle.llm.text_arrays import chunks, mix
 from spindle.llm.token_files import TOKENIZER_FILE, read_token_files, seek_table, write_token_files
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,3 +106,27 @@ def test_files_past_part_99999_stay_in_order(spark, texts, tokenizer, tmp_path):
         (tmp_path / "many" / f"part-{number:05}-x.txt").write_bytes(file.read_bytes())
     few, many = (sorted(map(tuple, read_token_files(spark, str(tmp_path / name)).collect())) for name in ("few", "many"))
     assert few == many
+
+
+def test_workers_merge_new_pieces_a_few_at_a_time():
+    sizes = []
+
+    def merge(found, _):
+        sizes.append(len(found))
+        return [list(piece) for piece in found]
+
+    store = PieceStore(merge)
+    texts = [" ".join(f"w{i}" for i in range(k, k + 5000)) for k in (0, 2500, 0)]
+    for chunk in chunks(pa.array(texts), max_bytes=1):
+        ids, offsets = store.encode(chunk)
+        assert bytes(ids.tolist()).decode() == texts[chunk.row] and offsets.tolist() == [0, len(ids)]
+    assert max(sizes) <= MERGED_AT_ONCE and sum(sizes) == len(store.keys)
+
+
+def test_character_classes_need_little_memory():
+    tracemalloc.start()
+    table = classes.__wrapped__()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [table[ord(c)] for c in "!\u3000\u00e4\u0663"] == [0, 1, 2, 3]
+    assert peak < 30 << 20
