@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,6 +138,11 @@ LINKS_PER_PART = 100_000
 BLOCK_ROUNDS = 6
 
 
+def node_number(node: str, seed: int) -> Column:
+    """A 64-bit number for the text in column ``node``."""
+    return F.xxhash64(F.lit(seed), node)
+
+
 def page_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """(node, rank) of every node that heads a line or is a neighbour.
 
@@ -146,49 +151,66 @@ def page_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     spread evenly. Each rank is within ``tolerance`` of the exact solution, as
     a share of it.
 
-    Every round adds the rank that arrives over walks one step longer. Six
-    rounds make a block. When each node's blocks shrink by factors between
-    ``low`` and ``high``, everything still to come lies between two geometric
-    series. The rounds stop when these are close enough, and their middle is
-    added; or, in graphs that keep swinging, when all that is left could not
-    move any rank by more than ``tolerance``.
+    Every round adds the rank that arrives over walks one step longer. When
+    what each node gets shrinks by factors between ``low`` and ``high``,
+    everything still to come lies between two geometric series. The rounds stop
+    when these are close enough, and their middle is added. Graphs that swing
+    from round to round may still shrink evenly over blocks of six rounds; in
+    all others the rounds stop when all that is left could not move any rank by
+    more than ``tolerance``.
+
+    The rounds know nodes by number, which is quicker to join than text.
     """
-    links = computed_once(distinct_edges(lines))
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    nodes = adjacency_heads(lines).union(links.select("dst")).distinct().join(degrees, "node", "left")
-    nodes = computed_once(nodes.withColumn("parts", F.expr(f"1 + degree div {LINKS_PER_PART}")))
+    edges = computed_once(distinct_edges(lines))
+    unlinked = F.lit(None).cast("long").alias("link")
+    ends = edges.select("src", F.lit(1).cast("long")).union(edges.select("dst", unlinked))
+    nodes = adjacency_heads(lines).select("node", unlinked).union(ends).groupBy("node").agg(F.sum("link").alias("degree"))
+    nodes = computed_once(nodes)
     n = nodes.count()
     if not n:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    # A node with very many links is dealt over several keys.
-    links = (links.join(nodes.select(F.col("node").alias("src"), "parts"), "src")
-             .select("src", "dst", F.expr("pmod(hash(dst), parts)").alias("part"))
-             .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "part").persist())
+    # A node with very many links gives its rank under several keys.
+    extra_parts = F.coalesce(F.expr(f"degree div {LINKS_PER_PART}"), F.lit(0))
+    keys = F.transform(F.sequence(F.lit(0).cast("long"), extra_parts), lambda part: F.col("id").bitwiseXOR(part))
+    seed, distinct_keys, all_keys = -1, 0, n
+    while distinct_keys < all_keys:  # Two nodes with one number are very rare, and then all get others.
+        seed += 1
+        numbered = nodes.select(node_number("node", seed).alias("id"), "degree")
+        given_keys = numbered.select(F.explode(keys).alias("key")).groupBy("key").count()
+        distinct_keys, all_keys = given_keys.agg(F.count("*"), F.sum("count")).first()
+    hubs = numbered.where(extra_parts > 0).select(F.col("id").alias("src"), extra_parts.alias("extra"))
+    links = (edges.select(node_number("src", seed).alias("src"), node_number("dst", seed).alias("dst"))
+             .join(F.broadcast(hubs), "src", "left")
+             .select(F.expr("src ^ pmod(hash(dst), 1 + coalesce(extra, 0))").alias("key"), "dst")
+             .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key").persist())
     start = (1 - damping) / n
-    ranks = nodes.select("*", *(F.lit(start).alias(c) for c in ("rank", "step", "block")), F.lit(None).cast("double").alias("last"))
+    ranks = numbered.select("*", *(F.lit(start).alias(c) for c in ("rank", "step", "block")), F.lit(None).cast("double").alias("last"))
     loose = F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col("step"))), F.lit(0.0))
     given_to_all = ranks.agg(loose).first()[0]
-    middle, rounds = None, 1
-    while middle is None:
-        given = ranks.where("degree > 0").select(
-            F.col("node").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), (F.col("step") / F.col("degree")).alias("given"))
-        got = links.join(given, ["src", "part"]).groupBy(F.col("dst").alias("node")).agg(F.sum("given").alias("got"))
+    more, rounds = None, 1
+    while more is None:
+        given = ranks.where("degree > 0").select(F.explode(keys).alias("key"), (F.col("step") / F.col("degree")).alias("given"))
+        got = links.join(given.hint("shuffle_hash"), "key").groupBy(F.col("dst").alias("id")).agg(F.sum("given").alias("got"))
         step = damping * (F.coalesce("got", F.lit(0.0)) + given_to_all / n)
         new_block = rounds % BLOCK_ROUNDS == 0
-        ranks = computed_once(ranks.join(got, "node", "left").select(
-            "node", "degree", "parts", (F.col("rank") + step).alias("rank"), step.alias("step"),
+        ranks = computed_once(ranks.join(got.hint("shuffle_hash"), "id", "left").select(
+            "id", "degree", (F.col("rank") + step).alias("rank"), step.alias("step"), F.col("step").alias("before"),
             (step if new_block else F.col("block") + step).alias("block"), F.col("block" if new_block else "last").alias("last")))
         rounds += 1
-        shrunk = F.try_divide("block", "last")
-        given_to_all, low, high, share, left = ranks.agg(loose, F.min(shrunk), F.max(shrunk), F.max(F.col("block") / F.col("rank")), F.sum("step")).first()
+        pairs = [("step", "before")] + [("block", "last")] * (rounds % BLOCK_ROUNDS == 0)
+        given_to_all, left, *shrunk = ranks.agg(loose, F.sum("step"), *(
+            F.struct(F.min(F.try_divide(now, last)), F.max(F.try_divide(now, last)), F.max(F.col(now) / F.col("rank")))
+            for now, last in pairs)).first()
         if left * damping / (1 - damping) <= tolerance * start:
-            middle = 0.0
-        elif rounds % BLOCK_ROUNDS == 0 and high is not None and high < 1:
-            low, high = low / (1 - low), high / (1 - high)
-            if share * (high - low) / 2 <= tolerance:
-                middle = (low + high) / 2
+            more = F.lit(0.0)
+        for (now, _), (low, high, share) in zip(pairs, shrunk):
+            if more is None and high is not None and high < 1:
+                low, high = low / (1 - low), high / (1 - high)
+                if share * (high - low) / 2 <= tolerance:
+                    more = F.col(now) * (low + high) / 2
     links.unpersist()
-    return ranks.select("node", (F.col("rank") + F.col("block") * middle).alias("rank"))
+    return (nodes.select("node", node_number("node", seed).alias("id"))
+            .join(ranks.select("id", (F.col("rank") + more).alias("rank")), "id").select("node", "rank"))
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same
 from spindle.operators.graph import follow_links
 from spindle.plans import graph
+from spindle.session import computed_once
 
 CASE = ["1: 2 30", "2: 1 4", "30: 4", "4:", "5: 1"]
 
@@ -138,6 +140,24 @@ def test_page_rank_equals_the_exact_solution(spark, data_root, monkeypatch):
     assert graph.page_rank(adjacency(spark, ["", "x y"])).count() == 0
 
 
+def test_page_ranks_settle_in_few_rounds(spark, data_root, monkeypatch):
+    kept = []
+    monkeypatch.setattr("spindle.operators.graph.computed_once", lambda df: kept.append(computed_once(df)) or kept[-1])
+    real = spark.read.parquet(os.path.join(data_root, "sf0.001", "adjacency.parquet"))
+    assert graph.page_rank(real).count() > 0
+    assert len(kept) <= 16  # links, nodes, and one table a round
+
+
+def test_page_rank_tells_nodes_with_one_number_apart(spark, monkeypatch):
+    def first_numbers_clash(node, seed):
+        return F.length(node).cast("long") if seed == 0 else F.xxhash64(F.lit(seed), node)
+
+    monkeypatch.setattr("spindle.operators.graph.node_number", first_numbers_clash)
+    lines = ["a: b c", "b: d", "c: d", "d: a"]
+    got = {r.node: r.rank for r in graph.page_rank(adjacency(spark, lines)).collect()}
+    assert got == pytest.approx(exact_ranks(lines), rel=0.01)
+
+
 def test_long_chains_and_circles(spark):
     chain = [(f"c{i}", f"c{i + 1}") for i in range(10_000)]
     circle = [("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("self", "self"), ("alone", "post")]
