@@ -105,6 +105,21 @@ def test_colour_classifier_beats_constant(spark, data_root):
     assert min(f1.values()) > constant_f1
 
 
+def test_each_colour_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def red(i):
+        computed.add(1)
+        return i * 37 % 256
+
+    # Colours made up for the test.
+    df = spark.range(0, 400, 1, 2).select(red("id").alias("R"), F.lit(9).alias("G"), F.lit(9).alias("B"))
+    df = df.withColumn("word", F.when(F.col("R") > 99, "red").otherwise("black"))
+    _, f1 = colours.fit_colour_model(df, "rgb", n_labels=2)
+    assert f1 > 0.5 and computed.value == 400
+
+
 def test_tree_models_on_generated_boxes(spark):
     # Generated boxes, made up for the test: the volume is the product of
     # three uniform sides, and its sign follows from the sides' signs.
