@@ -9,13 +9,13 @@ perceptron with one hidden layer of 30 units.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.colour import hsv_columns, lab_columns, lab_sql, rgb_from_lab
 from spindle.ml.metrics import multiclass_f1
+from spindle.ml.perceptron import PerceptronClassifier
 from spindle.ml.split import train_validation_split
 
 HIDDEN_UNITS = 30
@@ -62,8 +62,8 @@ def colour_pipeline(space: str, n_labels: int, seed: int = 42, max_iter: int = 1
     stages += [
         VectorAssembler(inputCols=SPACES[space], outputCol="features"),
         StringIndexer(inputCol="word", outputCol="label", stringOrderType="frequencyDesc"),
-        MultilayerPerceptronClassifier(layers=[3, HIDDEN_UNITS, n_labels], seed=seed,
-                                       maxIter=max_iter, featuresCol="features", labelCol="label"),
+        PerceptronClassifier(layers=[3, HIDDEN_UNITS, n_labels], seed=seed, maxIter=max_iter,
+                             featuresCol="features", labelCol="label"),
     ]
     return Pipeline(stages=stages)
 
