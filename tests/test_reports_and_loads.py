@@ -5,7 +5,9 @@ import datetime as dt
 import json
 import math
 import random
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -87,6 +89,19 @@ def test_amenities_are_paired_by_number(spark):
     assert sorted(map(tuple, shared.collect())) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
 
 
+def test_pairs_are_counted_in_blocks_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(amenities, "PAIRS", 50)
+    rng = random.Random(6)
+    met = {"busy": range(40), "once": [3], None: range(10), **{f"c{i}": rng.sample(range(40), 6) for i in range(30)}}
+    visits = spark.createDataFrame([(c, n << 33 | n) for c, numbers in met.items() for n in numbers], "custid STRING, number LONG")
+    found = amenities.shared_customers(visits)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_count") < plan.index("Exchange")
+    want = Counter((a << 33 | a, b << 33 | b) for c, numbers in met.items() if c for a, b in combinations(sorted(numbers), 2))
+    assert {(r.here, r.there): r.shared for r in found.collect()} == want
+    assert amenities.shared_customers(visits.limit(0)).count() == 0
+
+
 def test_keywords_leave_out_words_of_every_forum(spark):
     rows = [("a", "Tea tea, the POT"), ("a", "[deleted]"), ("b", "the pot"), ("b", None), (None, "tea"), ("c", "the"), ("d", "[removed]")]
     got = text.forum_keywords(spark.createDataFrame(rows, "subreddit STRING, body STRING")).collect()
