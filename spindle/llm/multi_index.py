op6_multi_index_search: find cells and best vectors with array operations

Symptom: Searching 2,565 queries among 51,282 vectors took far more CPU than ranking them needs.
Evidence: Two steps took most of the task time: a heap in plain Python that walked thousands of cells per query (7.1 ms a query), and exact scores of every vector in reach, copied out first (0.24 ms a query and part).
Fix: Cells are sorted as arrays, over no more of the grid than the nearest can lie in; a fast product picks the vectors that can be among the best, and only those are scored exactly. Cells, ties and results stay the same.
Effect: at 0.6 GB of input CPU 234 -> 236 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5342 -> 2835 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 252 -> 139 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 0.6 GB of input CPU 230 -> 225 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -14,7 +14,7 @@ which tells how far each would have had to go to find its true neighbours.
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,31 +64,36 @@ def centroids(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return found
 
 
-def cells_by_distance(first: np.ndarray, second: np.ndarray, counts: list[int], enough: int) -> tuple[list[int], float]:
+@lru_cache(maxsize=32)
+def first_pairs(rows: int, columns: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (i, j) of a grid that can be among the ``most`` smallest sums of
+    two sorted lists: (i + 1) * (j + 1) - 1 others are never larger."""
+    i, j = np.ogrid[1:rows + 1, 1:columns + 1]
+    return np.nonzero(i * j <= most)
+
+
+def cells_by_distance(first: np.ndarray, second: np.ndarray, counts: np.ndarray, enough: int) -> tuple[list[int], float]:
     """Cells in order of summed distance, until they hold ``enough`` vectors,
     and the distance of the last one.
 
     ``first`` and ``second`` are the distances of a query's halves to their
-    centroids. A heap holds the frontier of the sorted pairs.
+    centroids. Only as much of the grid of sorted pairs is looked at as the
+    nearest cells can lie in; that part doubles until it holds enough.
     """
-    a, b = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
-    x, y = first[a].tolist(), second[b].tolist()
-    heap, seen, cells, last = [(x[0] + y[0], 0, 0)], 0, [], 0.0
-    reached = [0] * len(a)  # pairs pushed in each row
-    reached[0] = 1
-    while heap and seen < enough:
-        last, i, j = heappop(heap)
-        cell = a[i] * len(b) + b[j]
-        if counts[cell]:
-            cells.append(cell)
-            seen += counts[cell]
-        if i + 1 < len(a) and reached[i + 1] == j:
-            reached[i + 1] += 1
-            heappush(heap, (x[i + 1] + y[j], i + 1, j))
-        if j + 1 < len(b) and reached[i] == j + 1 and (i == 0 or reached[i - 1] > j + 1):
-            reached[i] += 1
-            heappush(heap, (x[i] + y[j + 1], i, j + 1))
-    return cells, last
+    a, b, counts = np.argsort(first, kind="stable"), np.argsort(second, kind="stable"), np.asarray(counts)
+    x, y = first[a], second[b]
+    most = enough // CELL + 1
+    while True:
+        i, j = first_pairs(len(a), len(b), most)
+        sums = x[i] + y[j]
+        order = np.argsort(sums, kind="stable")[:most]
+        cells = a[i[order]] * len(b) + b[j[order]]
+        seen = np.cumsum(counts[cells])
+        if seen[-1] >= enough or most >= len(a) * len(b):
+            break
+        most *= 2
+    end = min(np.searchsorted(seen, enough) + 1, len(cells))
+    return cells[:end][counts[cells[:end]] > 0].tolist(), float(sums[order[end - 1]])
 
 
 def matrix(column: pa.Array, dtype=np.float64) -> np.ndarray:
@@ -195,7 +200,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     block = int(np.clip(n // (4 * tasks), *BLOCK))
     ends = np.cumsum(counts)
     first_part, last_part = (ends - counts) // block, np.maximum(ends - 1, 0) // block
-    held = counts.tolist()
 
     def to_parts(batches):
         for batch in batches:
@@ -208,7 +212,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         for batch in batches:
             parts, reach = [], []
             for first, second in zip(*distances(matrix(batch.column("embedding")).reshape(-1, width))):
-                cells, last = cells_by_distance(first, second, held, enough)
+                cells, last = cells_by_distance(first, second, counts, enough)
                 met = np.zeros(last_part[-1] + 2, np.int64)
                 np.add.at(met, first_part[cells], 1)
                 np.add.at(met, last_part[cells] + 1, -1)
@@ -243,9 +247,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     def rank_part(ids, x, row, column, asking):
         q = matrix(asking.column("embedding"))
+        longest = np.sqrt(np.einsum("vd,vd->v", x, x).max())
         for query, reach, own, first, second in zip(
                 asking.column("vec_id").to_pylist(), asking.column("reach").to_pylist(), q, *distances(q)):
             near = np.flatnonzero((first[row] + second[column] <= reach) & (ids != query))
+            if len(near) > k:  # a fast product finds those that can be among the k best, whatever its rounding
+                rough = (x @ own)[near]
+                slack = 4 * width * np.finfo(float).eps * longest * np.linalg.norm(own)
+                near = near[rough >= np.partition(rough, -k)[-k] - slack]
             # einsum adds up every pair alike, so equal vectors tie.
             score = np.einsum("vd,d->v", x[near], own)
             top = np.argsort(-score, kind="stable")[:k]

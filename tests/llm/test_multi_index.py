@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from spindle.llm.multi_index import cells_by_distance, nearest, search_depth
+from spindle.llm.multi_index import cells_by_distance, first_pairs, nearest, search_depth
 
 
 def table(spark, rows):
@@ -35,6 +35,24 @@ def test_cells_come_in_order_of_distance():
     assert cells == order[:20].tolist() and last == (a[:, None] + b).ravel()[order[19]]
 
 
+def test_few_pairs_are_looked_at_and_ties_come_in_order():
+    near = first_pairs(512, 512, 500)
+    assert len(near[0]) < 4_000
+    pick = np.random.default_rng(5)
+    for enough in (1, 30, 200, 10_000):
+        a, b, counts = pick.integers(0, 4, 9) / 2, pick.integers(0, 4, 12) / 2, pick.integers(0, 5, 108)
+        pairs = sorted((x + y, i, j) for i, x in enumerate(np.sort(a)) for j, y in enumerate(np.sort(b)))
+        rows, columns = np.argsort(a, kind="stable"), np.argsort(b, kind="stable")
+        want, seen = [], 0
+        for last, i, j in pairs:
+            cell = rows[i] * 12 + columns[j]
+            want += [cell] * int(counts[cell] > 0)
+            seen += counts[cell]
+            if seen >= enough:
+                break
+        assert cells_by_distance(a, b, counts, enough) == (want, last)
+
+
 def test_small_tables_are_searched_whole_with_ties_by_id(spark):
     pick = np.random.default_rng(2)
     rows = [(i, pick.normal(size=6).tolist()) for i in range(60)] + [(i, [1.0] * 6) for i in range(100, 140)]
