@@ -116,6 +116,14 @@ def malformed_log_lines(lines: DataFrame) -> DataFrame:
     return (parse_log_lines(lines).where(~F.col("valid")).select("file_name", "line"))
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line, copies, host): each distinct line of a file, counted
+    in every task before the shuffle. ``host`` is the text before the first
+    space, which is the host if the line is valid."""
+    return (lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
+            .withColumn("host", F.substring_index("line", " ", 1)))
+
+
 def load_logs(lines: DataFrame) -> DataFrame:
     """Typed log rows (host, datetime, path, bytes, id) of valid lines.
 
@@ -125,18 +133,23 @@ def load_logs(lines: DataFrame) -> DataFrame:
     it is stored, reproduces every id.
 
     Identical lines differ in nothing but that number. So they are counted,
-    in every task before the shuffle, and each distinct line is parsed once
-    and written as often as it was counted.
+    and each distinct line is parsed once and written as often as it was
+    counted. ``lines`` may come from :func:`counted_lines` already.
     """
-    distinct = lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
-    valid = valid_log_lines(distinct).withColumn("occurrence", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    counted = lines if "copies" in lines.columns else counted_lines(lines)
+    valid = valid_log_lines(counted.drop("host")).withColumn("occurrence", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     ident = F.md5(F.concat_ws("\n", "file_name", "line", F.col("occurrence").cast("string")))
     return valid.select("host", "datetime", "path", "bytes", ident.alias("id"))
 
 
 def write_log_table(logs: DataFrame, path: str) -> None:
-    """Append to the keyed log table at ``path``, clustered by host."""
-    append_keyed_table(logs.select(*LOG_COLUMNS), LOG_KEY, fmt="parquet", path=path)
+    """Append to the keyed log table at ``path``, clustered by host.
+
+    ``logs`` are rows of the table, or :func:`counted_lines`. Those are parsed
+    after they are clustered, as a line takes less room than its row with id.
+    """
+    derive = load_logs if "copies" in logs.columns else None
+    append_keyed_table(logs if derive else logs.select(*LOG_COLUMNS), LOG_KEY, derive=derive, fmt="parquet", path=path)
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
@@ -146,7 +159,7 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
 def run_load_logs(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Parse the access log into the keyed log table and return it."""
     path = out or output_dir(spark, "load_logs")
-    write_log_table(load_logs(read_access_log(spark, table_dir)), path)
+    write_log_table(counted_lines(read_access_log(spark, table_dir)), path)
     return read_log_table(spark, path)
 
 
@@ -155,7 +168,7 @@ def run_log_correlation_from_table(spark: SparkSession, table_dir: str,
     """Host correlation computed from the keyed log table, read back by
     format and options after loading it from the access log."""
     path = out or output_dir(spark, "log_table")
-    write_log_table(load_logs(read_access_log(spark, table_dir)), path)
+    write_log_table(counted_lines(read_access_log(spark, table_dir)), path)
     logs = read_keyed_table(spark, "parquet", path=path)
     per_host = logs.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
                                         F.sum("bytes").alias("bytes"))
@@ -167,7 +180,7 @@ def run_upsert_logs(spark: SparkSession, table_dir: str, out: str | None = None)
     the row with the same (host, id)), and write the merged table to a new
     path."""
     base_path = out or output_dir(spark, "upsert_logs")
-    write_log_table(load_logs(read_access_log(spark, table_dir)),
+    write_log_table(counted_lines(read_access_log(spark, table_dir)),
                     f"{base_path}/v1")
     base = read_log_table(spark, f"{base_path}/v1")
     updates = load_logs(read_access_log(spark, table_dir))

@@ -6,6 +6,8 @@ for ``mode="overwrite"``, so no job removes data it did not create.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,8 @@ def write_split(df: DataFrame, path: str, routes: list[tuple[str, Column]],
     labelled.write.mode(mode).partitionBy(route_col).format(fmt).save(path)
 
 
-def clustered(df: DataFrame, partition_key: list[str], sort_key: list[str] | None = None) -> DataFrame:
+def clustered(df: DataFrame, partition_key: list[str], sort_key: list[str] | None = None,
+              derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Cluster rows by ``partition_key`` for a write, sorted by
     ``sort_key`` within each task.
 
@@ -66,14 +69,21 @@ def clustered(df: DataFrame, partition_key: list[str], sort_key: list[str] | Non
     split any partition that grows too large, so a key holding a large
     share of the rows is written by several tasks instead of one, without
     the extra sampling pass a range partitioning would need.
+
+    ``derive`` makes the rows to write from the clustered ones. Rows that take
+    less room before than after it are cheaper to shuffle that way.
     """
     out = df.hint("rebalance", *partition_key)
+    if derive:
+        out = derive(out)
     return out.sortWithinPartitions(*(sort_key or partition_key))
 
 
 def append_keyed_table(df: DataFrame, key: list[str], fmt: str = "parquet",
-                       partition_key: list[str] | None = None, **options) -> None:
+                       partition_key: list[str] | None = None,
+                       derive: Callable[[DataFrame], DataFrame] | None = None, **options) -> None:
     """Append rows to a keyed table, co-located by its partition key
-    (default: the first key column) and sorted by the full key."""
-    (clustered(df, partition_key or key[:1], key)
+    (default: the first key column) and sorted by the full key. ``derive``
+    may make the rows once they are co-located (see :func:`clustered`)."""
+    (clustered(df, partition_key or key[:1], key, derive)
        .write.format(fmt).mode("append").options(**options).save())

@@ -7,6 +7,7 @@ from support import assert_same
 from spindle.functions.logs import parse_log_lines
 from spindle.operators.relational import pearson
 from spindle.plans import logs
+from spindle.sources.writers import clustered
 
 GOOD = 'h1 - - [01/Aug/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 10'
 LINES = [
@@ -172,6 +173,19 @@ def test_ids_follow_occurrences_not_storage(spark):
                         md5("a.log", LINES[9], "1")])
 
 
+def test_lines_are_clustered_by_host_before_they_are_parsed(spark, tmp_path):
+    rows = [("a.log", GOOD)] * 3 + [("b.log", GOOD), ("a.log", LINES[9]), ("a.log", None), ("a.log", ""), ("a.log", "nospace")]
+    raw = spark.createDataFrame(rows, "file_name STRING, line STRING")
+    counted = logs.counted_lines(raw)
+    plan = clustered(counted, ["host"], logs.LOG_KEY, logs.load_logs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("regexp_replace") < plan.index("REBALANCE") and plan.count("regexp_replace") == 1
+    for name, table in (("lines", counted), ("rows", logs.load_logs(raw)), ("none", counted.limit(0))):
+        logs.write_log_table(table, str(tmp_path / name))
+    got, want, none = (logs.read_log_table(spark, str(tmp_path / name)) for name in ("lines", "rows", "none"))
+    assert got.count() == 5 and got.exceptAll(want).count() == want.exceptAll(got).count() == none.count() == 0
+    assert none.dtypes == want.dtypes
+
+
 def test_one_line_many_times(spark):
     lines = spark.range(50_000).select(F.lit("a.log").alias("file_name"), F.lit(GOOD).alias("line"))
     ids = logs.load_logs(lines).select("id")
